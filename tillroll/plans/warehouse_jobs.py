@@ -9,6 +9,8 @@ never modified.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -372,3 +374,87 @@ SELECT * FROM (VALUES
   ('sales_fact', 5, 'avg_price', 'decimal(38,18)', false), ('sales_fact', 6, 'unique_customers', 'int', false))
   AS t(table_name, position, column_name, data_type, is_key)
 """
+
+
+def staged_etl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The chain as four separate applications handing over through folders; row counts."""
+    from tillroll.plans import stages
+
+    root = run_root(spark, "staged")
+    store = fresh_store(spark, folder, root)
+    cfg = {
+        "bronze": bronze_path(folder),
+        "workbook": "",
+        "silver": f"{root}/silver",
+        "gold": f"{root}/gold",
+        "warehouse": store.location,
+        "batch_id": BATCH_ID,
+    }
+    local_root = layers.local_path(root)
+    os.makedirs(local_root, exist_ok=True)
+    config_path = f"{local_root}/config.json"
+    with open(config_path, "w") as f:
+        json.dump(cfg, f)
+    conf = {
+        "spark.master": spark.sparkContext.master,
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+        "spark.sql.session.timeZone": spark.conf.get("spark.sql.session.timeZone"),
+        "spark.checkpoint.dir": layers.shared_folder(spark),
+    }
+    stages.run_stages(config_path, spark_conf=conf)
+    counts = [
+        ("silver", layers.read_silver(spark, cfg["silver"]).count()),
+        ("gold", layers.read_gold(spark, cfg["gold"]).count()),
+    ] + [(t, n) for t, n in store.counts().items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def monthly_backfill_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse month by month ('YYYY-MM' batches, then 'undated'); who inserted each customer.
+
+    Silver is written once and read back, so every monthly load scans files rather
+    than recomputing the cleaning.  The month list (one value per calendar month) is
+    the only thing collected; each load sees the warehouse the previous one left.
+    """
+    from pyspark.sql import functions as F
+
+    root = run_root(spark, "backfill")
+    store = fresh_store(spark, folder, root)
+    silver_path = f"{root}/silver"
+    layers.write_silver(silver_lines(spark, folder), silver_path)
+    silver = layers.read_silver(spark, silver_path)
+    month = F.date_format("invoice_ts", "yyyy-MM")
+    months = [r[0] for r in silver.where(F.col("invoice_ts").isNotNull()).select(month).distinct().orderBy(1).collect()]
+    for m in months:
+        batch = silver.where(month == F.lit(m))
+        store.load(batch, metrics.daily_sales(batch), m)
+    undated = silver.where(F.col("invoice_ts").isNull())
+    store.load(undated, metrics.daily_sales(undated), "undated")
+    inserted = store.inserted_by("dim_customer")
+    return store.read("dim_customer").join(inserted, "customer_id", "left").select(
+        "customer_id", "country", F.coalesce("batch_id", F.lit("existing")).alias("batch")
+    )
+
+
+# Every batch's pairs, with batch ids ordered as the loads run, as DuckDB SQL: a customer
+# belongs to the earliest batch with a pair, with that batch's smallest country.
+MONTHLY_BACKFILL_LOAD_SQL = f"""
+WITH s AS ({cleaning.SILVER_SQL}),
+pairs AS (
+  SELECT DISTINCT customer_id, country,
+         COALESCE(strftime(invoice_ts, '%Y-%m'), 'undated') AS batch,
+         invoice_ts IS NULL AS undated
+  FROM s WHERE customer_id IS NOT NULL AND country IS NOT NULL),
+firsts AS (
+  SELECT customer_id, arg_min(batch, (undated, batch)) AS batch FROM pairs
+  WHERE customer_id NOT IN (SELECT customer_id FROM wh_dim_customer) GROUP BY customer_id)
+SELECT CAST(customer_id AS INTEGER) AS customer_id, country, 'existing' AS batch FROM wh_dim_customer
+UNION ALL
+SELECT CAST(f.customer_id AS INTEGER), MIN(p.country), f.batch
+FROM firsts f JOIN pairs p ON p.customer_id = f.customer_id AND p.batch = f.batch
+GROUP BY f.customer_id, f.batch
+"""
+
+STAGED_ETL_RUN_SQL = DAILY_ETL_RUN_SQL

@@ -135,6 +135,7 @@ class WarehouseStore:
             inserted = {t: staged[t].count() for t in TABLE_ORDER}
             for table in TABLE_ORDER:
                 if table in publish and inserted[table]:
+                    self._log_inserts(table, staged[table], batch_id)
                     staged[table].write.mode("append").parquet(self.path(table))
         finally:
             if layers.exists(self.spark, staging):
@@ -147,6 +148,27 @@ class WarehouseStore:
             rows, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint"
         )
 
+    def _log_inserts(self, table: str, rows: DataFrame, batch_id: str) -> None:
+        # Which batch inserted which key; rewritten whole for a replayed batch.
+        key = schemas.WAREHOUSE_KEYS[table]
+        (
+            rows.select(key, F.lit(batch_id).alias("batch_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{self.location}/_inserts/{table}")
+        )
+
+    def inserted_by(self, table: str) -> DataFrame:
+        """The key of every row a load inserted into ``table``, with the load's batch id."""
+        key = schemas.WAREHOUSE_KEYS[table]
+        path = f"{self.location}/_inserts/{table}"
+        field = schemas.WAREHOUSE[table][key]
+        schema = f"`{key}` {field.dataType.simpleString()}, batch_id string"
+        if not layers.exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def combined(self, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Existing plus staged rows of each table."""
         current = self.tables()
