@@ -83,10 +83,20 @@ def write_silver(df: DataFrame, path: str) -> None:
     _write_replacing(df.select(*schemas.SILVER.fieldNames()), path)
 
 
+# Gold holds at most one row per calendar day, so more writer tasks than this only
+# schedules empty ones.
+GOLD_WRITE_TASKS = 256
+
+
 def _gold_partitions(df: DataFrame) -> DataFrame:
-    # One task per group of dates, each date in exactly one task: every date folder
-    # gets a single file, and the number of writer tasks follows the shuffle settings.
-    return df.repartition("invoice_date")
+    # Every date in exactly one task, so each date folder gets a single file.  Daily
+    # gold arrives hash-partitioned by date already, and adaptive execution coalesces
+    # that tiny shuffle into one task that would create every date folder in turn;
+    # partitioning on a hash of the date is not taken for the same partitioning, so
+    # the write keeps this explicit number of tasks.  (A range repartition would also
+    # work but samples its input in an extra pass over the whole upstream plan.)
+    tasks = max(1, min(df.sparkSession.sparkContext.defaultParallelism, GOLD_WRITE_TASKS))
+    return df.repartition(tasks, F.xxhash64("invoice_date"))
 
 
 def write_gold(df: DataFrame, path: str) -> None:
