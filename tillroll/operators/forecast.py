@@ -2,9 +2,10 @@
 
 The shop's sales follow a strong weekly pattern (few Saturdays) and a seasonal level
 (a November-December peak).  The forecast for a future day is the mean of the same
-weekday over the last ``weeks`` weeks of history, times a seasonal factor: how the
-daily level moved one year earlier, from those weeks to the forecast days.  Without a
-year of history the factor is 1.  The daily rows number one per calendar day whatever
+weekday over the last ``weeks`` weeks of history (a day without a gold row is a day
+without sales), times a seasonal factor: how the daily level moved one year earlier,
+from those weeks to the forecast days.  Without history covering those year-ago weeks
+the factor is 1.  The daily rows number one per calendar day whatever
 the line volume; only the last date and three sums reach the driver as scalars.
 """
 
@@ -37,10 +38,13 @@ def daily_sales_forecast(gold: DataFrame, horizon: int = 14, weeks: int = 8) ->
     """
     spark = gold.sparkSession
     g = gold.where(F.col("invoice_date").isNotNull()).select("invoice_date", "total_sales", "total_quantity")
-    last = g.agg(F.max("invoice_date")).first()[0]
+    first, last = g.agg(F.min("invoice_date"), F.max("invoice_date")).first()
     if last is None:
         return spark.createDataFrame([], _SCHEMA)
     span = 7 * weeks
+    # Weeks of history behind the weekday means; a day without a gold row inside them
+    # is a day without sales and counts as zero.
+    covered_weeks = min(weeks, ((last - first).days + 1 + 6) // 7)
     recent_start = last - dt.timedelta(days=span)
     ly_last = _shift_year(last, -1)
     d = F.col("invoice_date")
@@ -49,14 +53,15 @@ def daily_sales_forecast(gold: DataFrame, horizon: int = 14, weeks: int = 8) ->
         F.sum(F.when((d > F.lit(ly_last)) & (d <= F.lit(ly_last + dt.timedelta(days=horizon))), F.col("total_sales"))).alias("ahead"),
     ).first()
     factor = 1.0
-    if level["before"] and level["ahead"] and level["before"] > 0:
+    full_year_ago = first <= ly_last - dt.timedelta(days=span - 1)
+    if full_year_ago and level["before"] and level["ahead"] and level["before"] > 0:
         factor = (level["ahead"] / horizon) / (level["before"] / span)
     by_weekday = (
         g.where(d > F.lit(recent_start))
         .groupBy(F.dayofweek("invoice_date").alias("weekday"))
         .agg(
-            F.avg("total_sales").alias("sales_mean"),
-            F.avg("total_quantity").alias("quantity_mean"),
+            (F.sum("total_sales") / covered_weeks).alias("sales_mean"),
+            (F.sum("total_quantity") / covered_weeks).alias("quantity_mean"),
             F.count(F.lit(1)).alias("basis_days"),
         )
     )

@@ -21,6 +21,8 @@ from tillroll.functions import columns as C
 
 MEASURES = ("total_sales", "total_quantity", "avg_price", "unique_customers")
 _LOG_SCALE = {"total_sales", "total_quantity", "unique_customers"}
+# Smallest spread a day is compared against, relative (see gold_sanity_outliers).
+SPREAD_FLOOR = 0.05
 # A day of anonymous lines only has no known customer, so 0 customers is sane.
 _MAY_BE_ZERO = {"unique_customers"}
 
@@ -59,11 +61,16 @@ def gold_sanity_outliers(gold: DataFrame, weeks: int = 8, threshold: float = 4.0
             F.count(F.lit(1)).alias("neighbours"),
         )
     )
+    # The spread is floored at 5% (on the log scale, or of the mean price), so a day
+    # is measured against a perfectly regular history too, and tiny wobbles in a very
+    # regular one are not flagged.
+    floor = F.when(log_scale, F.lit(SPREAD_FLOOR)).otherwise(F.abs(F.col("neighbour_mean")) * SPREAD_FLOOR)
+    spread = F.greatest(F.coalesce(F.col("neighbour_stddev"), F.lit(0.0)), floor)
     scored = long.join(stats, ["invoice_date", "measure"], "left").withColumn(
         "z_score",
         F.when(
-            (F.col("neighbours") >= min_neighbours) & (F.col("neighbour_stddev") > 0),
-            (F.col("x") - F.col("neighbour_mean")) / F.col("neighbour_stddev"),
+            (F.col("neighbours") >= min_neighbours) & (spread > 0),
+            (F.col("x") - F.col("neighbour_mean")) / spread,
         ),
     )
     reason = (
