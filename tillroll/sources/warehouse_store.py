@@ -129,6 +129,9 @@ class WarehouseStore:
         try:
             staged = {}
             for table, rows in self.new_rows(silver, gold, batch_id).items():
+                if table == "sales_fact":
+                    # Date-sorted files let date-range reads skip row groups by min/max.
+                    rows = rows.sortWithinPartitions("invoice_date")
                 rows.write.mode("errorifexists").parquet(f"{staging}/{table}")
                 staged[table] = self.spark.read.schema(schemas.WAREHOUSE[table]).parquet(f"{staging}/{table}")
             self.check(staged)
@@ -186,6 +189,13 @@ class WarehouseStore:
             raise LoadCheckError("warehouse checks failed: " + "; ".join(failed))
 
 
+def create_warehouse(spark: SparkSession, location: str, database: str | None = None) -> WarehouseStore:
+    """Create the three warehouse tables at ``location`` if absent, keeping existing rows."""
+    store = WarehouseStore(spark, location)
+    store.create(database)
+    return store
+
+
 def check_fact_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every non-null fact date must exist in the date dimension."""
     from tillroll.operators import quality

@@ -147,3 +147,12 @@ def to_bronze(rows: DataFrame) -> DataFrame:
         else:
             out.append(c.alias(f.name))
     return t.select(*out)
+
+
+def ingest_workbooks(spark: SparkSession, path: str, all_sheets: bool = False) -> DataFrame:
+    """Read a folder of spreadsheet exports as typed bronze lines (first sheets by default).
+
+    With ``all_sheets`` every sheet of every workbook is returned instead, as cells.
+    """
+    rows = sheet_rows(read_workbook_files(spark, path), all_sheets=all_sheets)
+    return sheet_cells(rows) if all_sheets else to_bronze(rows)
