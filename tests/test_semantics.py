@@ -218,15 +218,22 @@ def test_interrupted_load_is_finished_by_a_rerun(spark, silver, tmp_path):
 
 
 def test_failed_check_writes_nothing(spark, silver, tmp_path):
+    # A made-up dimension with a repeated customer key.
+    store = _store(spark, tmp_path, [(9, "Spain"), (9, "Spain")])
+    with pytest.raises(LoadCheckError, match="dim_customer.customer_id"):
+        store.load(silver, metrics.daily_sales(silver), "b1")
+    assert store.counts() == {"dim_customer": 2, "dim_date": 0, "sales_fact": 0}
+
+
+def test_existing_orphan_does_not_block_a_load(spark, silver, tmp_path):
     store = _store(spark, tmp_path)
-    # A made-up fact whose date is missing from the date dimension.
-    orphan = spark.createDataFrame(
-        [("x", dt.date(1990, 1, 1), None, 1, None, 1)], schemas.SALES_FACT
-    )
+    # A made-up earlier fact whose date is missing from the date dimension.
+    orphan = spark.createDataFrame([("x", dt.date(1990, 1, 1), None, 1, None, 1)], schemas.SALES_FACT)
     orphan.write.mode("append").parquet(store.path("sales_fact"))
-    with pytest.raises(LoadCheckError, match="orphan"):
-        store.load(silver, metrics.daily_sales(silver).where("invoice_date > '2010-01-05'"), "b1")
-    assert store.counts() == {"dim_customer": 0, "dim_date": 0, "sales_fact": 1}
+    store.load(silver, metrics.daily_sales(silver), "b1")
+    assert store.counts() == {"dim_customer": 4, "dim_date": 3, "sales_fact": 4}
+    refs = quality.check_references(store.read("sales_fact"), store.read("dim_date"), ["invoice_date"]).first()
+    assert (refs.orphans, refs.passed) == (1, False)
 
 
 def test_gold_overwrite_pruning_and_empty(spark, tmp_path):

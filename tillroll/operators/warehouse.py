@@ -11,7 +11,7 @@ stages, validates and publishes them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -62,9 +62,22 @@ def to_warehouse_types(gold: DataFrame) -> DataFrame:
 
 
 def customer_choices(pairs: DataFrame) -> DataFrame:
-    """Per customer: number of distinct countries and the smallest one (code-point order)."""
-    return pairs.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("countries"), F.min("country").alias("chosen_country")
+    """Per customer: number of distinct countries and the smallest one (code-point order).
+
+    ``pairs`` are distinct (customer_id, country) pairs.  The choice is a window over
+    those pairs rather than ``min(country)`` in an aggregate: Spark has no hash-based
+    ``min`` for strings, and since ``min`` ignores duplicates the optimizer would drop
+    the pairs' hash-based ``distinct`` and sort every line instead.
+    """
+    by_customer = Window.partitionBy("customer_id")
+    ranked = pairs.select(
+        "customer_id",
+        "country",
+        F.count(F.lit(1)).over(by_customer).alias("countries"),
+        F.row_number().over(by_customer.orderBy("country")).alias("_rank"),
+    )
+    return ranked.where(F.col("_rank") == 1).select(
+        "customer_id", "countries", F.col("country").alias("chosen_country")
     )
 
 

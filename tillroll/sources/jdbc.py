@@ -115,7 +115,7 @@ def publish_load(
     }
     both = {t: current[t].unionByName(new[t]) for t in TABLE_ORDER}
     bad = [f"{r['table_name']}.{r['key_column']}" for r in warehouse.key_report(both).collect() if not r["passed"]]
-    refs = quality.check_references(both["sales_fact"], both["dim_date"], ["invoice_date"]).first()
+    refs = quality.check_references(new["sales_fact"], both["dim_date"], ["invoice_date"]).first()
     if not refs["passed"]:
         bad.append("sales_fact.invoice_date")
     if bad:

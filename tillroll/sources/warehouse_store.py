@@ -7,7 +7,8 @@ location.  A load
 2. writes them to a staging folder of this run (which evaluates every type check, so a
    bad value aborts here, before any table changes, and cuts the lineage so the
    counts below do not recompute the load),
-3. checks keys and the fact -> date reference over existing plus staged rows,
+3. checks keys over existing plus staged rows, and that every staged fact's date is
+   among existing plus staged dates,
 4. appends dimensions first and facts last.
 
 Every step is idempotent for a batch id: a load stopped between two appends is
@@ -178,13 +179,19 @@ class WarehouseStore:
         return {t: current[t].unionByName(staged[t]) for t in TABLE_ORDER}
 
     def check(self, staged: Mapping[str, DataFrame]) -> None:
-        """Keys and the fact date reference over existing plus staged rows; raise on failure."""
+        """Gate a load: keys over existing plus staged rows, and the dates of the staged facts.
+
+        Every key must stay unique (and non-null, except the date dimension's date).
+        Every fact this load adds must find its date among existing plus staged dates.
+        A pre-existing orphan fact is reported by ``check_fact_dates`` but does not
+        block a load that neither causes nor touches it.
+        """
         both = self.combined(staged)
         keys = warehouse.key_report(both).collect()
-        refs = check_fact_dates(both).collect()[0]
+        refs = check_fact_dates({"sales_fact": staged["sales_fact"], "dim_date": both["dim_date"]}).collect()[0]
         failed = [f"{r['table_name']}.{r['key_column']}" for r in keys if not r["passed"]]
         if not refs["passed"]:
-            failed.append(f"sales_fact.invoice_date: {refs['orphans']} orphan facts")
+            failed.append(f"sales_fact.invoice_date: {refs['orphans']} new facts without a date")
         if failed:
             raise LoadCheckError("warehouse checks failed: " + "; ".join(failed))
 
