@@ -3,10 +3,12 @@
 Feed files land in a folder in arrival (``delivery_id``) order and are read as a
 stream with a declared schema.  Each micro-batch is handled by ``foreachBatch``:
 
-* **Landing.**  Within the batch, a message keeps its first delivery (earliest
-  ``received_at``, then smallest ``delivery_id``).  Messages landed by an earlier
-  batch are removed with an anti-join against the landed table, so a redelivery in
-  a later batch adds nothing.
+* **Landing.**  A streaming aggregation per ``msg_id`` keeps, in the state store, the
+  message's first delivery (earliest ``received_at``, then smallest ``delivery_id``)
+  and the timestamps of the first and latest micro-batch that saw it.  In update mode
+  a batch emits only the messages it touched, and a message is new exactly when its
+  first and latest batch are this one, so a redelivery in a later batch adds nothing.
+  The per-batch cost follows the batch, not the landed history.
 * **Rejected lines.**  Messages whose line fails cleaning go to a quarantine table
   with their first failing reason.
 * **Daily gold.**  Valid lines with a readable time count if their first delivery
@@ -18,10 +20,12 @@ stream with a declared schema.  Each micro-batch is handled by ``foreachBatch``:
   country of their earliest-arriving pair (a tie goes to the smaller country).
 
 Every table a batch writes is partitioned by the batch id and written with dynamic
-partition overwrite, and every "seen before" anti-join reads only earlier batches.
-A batch replayed after a failure (Spark re-runs the last uncommitted batch with the
-same id and the same files) therefore rewrites exactly its own output: the effect on
-every table is exactly once.  Source progress lives in the stream's checkpoint.
+partition overwrite, and the customers' "seen before" anti-join reads only earlier
+batches.  A batch replayed after a failure (Spark re-runs the last uncommitted batch
+with the same id, files, batch timestamp and restored state) therefore rewrites
+exactly its own output: the effect on every table is exactly once.  Source progress
+and the dedupe state live in the stream's checkpoint; for large state, configure the
+RocksDB state store provider on the session.
 """
 
 from __future__ import annotations
@@ -29,12 +33,12 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import columns as C
-from tillroll.operators import cleaning, feed, metrics
+from tillroll.operators import cleaning, metrics
 from tillroll.sources import layers
 
 # A line is on time when its first delivery arrives before 00:00 on this day after its
@@ -108,13 +112,13 @@ class FeedStreamJob:
         self.paths = paths
         self.existing_customers = existing_customers
 
-    def process(self, batch: DataFrame, epoch: int) -> None:
+    def process(self, arrivals: DataFrame, epoch: int) -> None:
+        """Handle one micro-batch of :func:`first_arrivals` rows."""
         spark, p = self.spark, self.paths
-        firsts = feed.first_deliveries(batch).select(*_MESSAGE_SCHEMA_COLUMNS)
-        seen = _earlier(spark, p.table("messages"), _MESSAGE_SCHEMA, epoch).select("msg_id")
-        _write_epoch(firsts.join(seen, "msg_id", "left_anti"), p.table("messages"), epoch)
+        fresh = arrivals.where(F.col("_first_batch") == F.col("_last_batch")).select("msg_id", "first.*")
+        _write_epoch(fresh.select(*_MESSAGE_SCHEMA_COLUMNS), p.table("messages"), epoch)
         # The landed batch is read back from its own partition: later steps reuse it
-        # without recomputing the dedupe, and it survives the loss of any executor.
+        # without recomputing, and it survives the loss of any executor.
         new = (
             spark.read.schema(_MESSAGE_SCHEMA + ", epoch bigint")
             .parquet(p.table("messages"))
@@ -179,7 +183,12 @@ class FeedStreamJob:
 
     def start(self, stream: DataFrame, available_now: bool = True, query_name: str | None = None):
         """Start the stream; with ``available_now`` it processes what has landed, then stops."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.paths.checkpoint)
+        writer = (
+            first_arrivals(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.process)
+            .option("checkpointLocation", self.paths.checkpoint)
+        )
         if query_name:
             writer = writer.queryName(query_name)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
@@ -203,6 +212,28 @@ class FeedStreamJob:
 _MESSAGE_SCHEMA_COLUMNS = [c.split(" ")[0] for c in _MESSAGE_SCHEMA.split(", ")]
 
 
+def first_arrivals(feed: DataFrame, batch_time=None) -> DataFrame:
+    """Per message: its first delivery and the first and latest batch that saw it.
+
+    On a stream (update mode) the state store carries these per message across
+    micro-batches; ``current_timestamp()`` is the micro-batch's own timestamp, fixed
+    for the batch and restored when a batch is replayed.  ``batch_time`` replaces it
+    for a static DataFrame (a value, or a column holding each row's batch time).
+    """
+    if batch_time is None:
+        t = F.current_timestamp()
+    elif isinstance(batch_time, Column):
+        t = batch_time
+    else:
+        t = F.lit(batch_time).cast("timestamp")
+    delivery = F.struct("received_at", "delivery_id", *schemas.BRONZE_COLUMNS)
+    # The batch time is projected first: an aggregate may not take it as an argument.
+    stamped = feed.withColumn("_batch", t)
+    return stamped.groupBy("msg_id").agg(
+        F.min(delivery).alias("first"), F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")
+    )
+
+
 def run_to_end(job: FeedStreamJob, stream: DataFrame) -> None:
     """Process everything that has landed, in as many micro-batches as the source allows."""
     query = job.start(stream, available_now=True)
