@@ -1,4 +1,7 @@
-"""Hand-written invoice lines whose cleaned and aggregated results are worked out by hand."""
+"""Hand-written invoice lines whose cleaned and aggregated results are worked out by hand.
+
+The lines are made up for the tests; they imitate the dirt of real exports.
+"""
 
 from __future__ import annotations
 

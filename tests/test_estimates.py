@@ -101,6 +101,7 @@ def test_forecast_repeats_a_stable_weekly_pattern(spark):
 
 
 def test_outliers_flag_spikes_and_bad_values_only(spark):
+    # Made-up damage: a 40x revenue spike, a negative revenue and a day without known customers.
     history = _weekly_history(140)
     spike_day = history[70][0]
     history[70] = (spike_day, history[70][1] * 40, history[70][2], 1.0, 3)

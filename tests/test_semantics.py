@@ -75,7 +75,8 @@ def test_legacy_headers_give_the_same_silver(spark, silver):
 
 
 def test_trim_and_coerce(spark):
-    # All-string values with padded headers, one extra column and one known column missing.
+    # Made-up all-string values with padded headers, one extra column and one known
+    # column missing.
     df = spark.createDataFrame(
         [(" 13085.0 ", "2.5", "x", "1")], ["  customer_id\t", " price", "Channel ", "quantity"]
     )
@@ -263,6 +264,7 @@ def test_merge_rewrites_only_touched_days(spark, tmp_path):
 
 
 def test_pipeline_stops_on_failed_gate_and_empty_gold(spark, tmp_path):
+    # A made-up line whose price is below a millionth.
     bad_lines = [("1", "A", None, 1, "2010-01-04 09:00:00", 0.0000001, 1, "Ireland")]
     bronze_path = str(tmp_path / "bronze")
     layers.write_bronze(bronze(spark, bad_lines), bronze_path)
