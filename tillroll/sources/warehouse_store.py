@@ -101,6 +101,7 @@ class WarehouseStore:
             typed.write.mode("errorifexists").parquet(self.path(table))
 
     def counts(self) -> dict[str, int]:
+        """Row count of each table (Parquet counts read only file footers and row groups)."""
         return {t: self.read(t).count() for t in TABLE_ORDER}
 
     def new_rows(self, silver: DataFrame, gold: DataFrame, batch_id: str) -> dict[str, DataFrame]:
@@ -128,6 +129,10 @@ class WarehouseStore:
         before = self.counts()
         staging = f"{self.location}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}"
         try:
+            # Gold feeds both the date dimension and the facts; staging it (one row per
+            # day) evaluates its plan once instead of once per table.
+            gold.select(*schemas.GOLD.fieldNames()).write.mode("errorifexists").parquet(f"{staging}/gold")
+            gold = self.spark.read.schema(schemas.GOLD).parquet(f"{staging}/gold")
             staged = {}
             for table, rows in self.new_rows(silver, gold, batch_id).items():
                 if table == "sales_fact":
@@ -136,18 +141,15 @@ class WarehouseStore:
                 rows.write.mode("errorifexists").parquet(f"{staging}/{table}")
                 staged[table] = self.spark.read.schema(schemas.WAREHOUSE[table]).parquet(f"{staging}/{table}")
             self.check(staged)
-            inserted = {t: staged[t].count() for t in TABLE_ORDER}
+            inserted = {t: staged[t].count() if t in publish else 0 for t in TABLE_ORDER}
             for table in TABLE_ORDER:
-                if table in publish and inserted[table]:
+                if inserted[table]:
                     self._log_inserts(table, staged[table], batch_id)
                     staged[table].write.mode("append").parquet(self.path(table))
         finally:
             if layers.exists(self.spark, staging):
                 remove_own_folder(self.spark, staging)
-        after = self.counts()
-        rows = [
-            (t, before[t], after[t] - before[t], after[t]) for t in TABLE_ORDER
-        ]
+        rows = [(t, before[t], inserted[t], before[t] + inserted[t]) for t in TABLE_ORDER]
         return self.spark.createDataFrame(
             rows, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint"
         )
