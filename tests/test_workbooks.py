@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 
@@ -167,3 +168,41 @@ def test_type_errors_and_failure(spark):
     assert errors == [(2, 2, "quantity", "1.5"), (2, 3, "price", "abc")]
     with pytest.raises(Exception, match="cannot be typed"):
         workbooks.to_bronze(rows).collect()
+
+
+def test_workbook_daily_sales(spark, files):
+    from tillroll.operators import cleaning, metrics
+
+    bronze = workbooks.to_bronze(workbooks.sheet_rows(files))
+    gold = {r.invoice_date: tuple(r)[1:] for r in metrics.daily_sales(cleaning.clean(bronze)).collect()}
+    # Line 1 of a.xlsx (6 x 2.55, customer as text) and b.xlsx (2 x 3, customer as a
+    # number) fall on different days; the return and the total row never count.
+    assert gold == {
+        dt.date(2024, 5, 1): (15.3, 6, 2.55, 1),
+        dt.date(2024, 5, 2): (6.0, 2, 3.0, 1),
+    }
+    pairs = cleaning.customer_countries(cleaning.clean(bronze)).collect()
+    assert {r.customer_id for r in pairs} == {1057695}
+
+
+def _first_sheet_data_rows(content: bytes) -> int:
+    # Independent count: rows after the header in the first listed sheet that hold a value.
+    import re as _re
+
+    z = zipfile.ZipFile(io.BytesIO(content))
+    book = z.read("xl/workbook.xml").decode()
+    rid = _re.search(r'<sheet [^>]*r:id="([^"]+)"', book).group(1)
+    rels = z.read("xl/_rels/workbook.xml.rels").decode()
+    target = _re.search(rf'Id="{rid}"[^>]*Target="([^"]+)"|Target="([^"]+)"[^>]*Id="{rid}"', rels)
+    path = "xl/" + (target.group(1) or target.group(2)).lstrip("/").removeprefix("xl/")
+    sheet = z.read(path).decode()
+    rows = _re.findall(r'<row r="(\d+)"[^>]*>(.*?)</row>', sheet, _re.S)
+    return sum(1 for r, body in rows if int(r) > 1 and ("<v>" in body or "<t" in body))
+
+
+def test_landed_lines_match_the_files(spark, sf01):
+    import os
+
+    files = spark.read.parquet(os.path.join(sf01, "workbook_files.parquet"))
+    expected = sum(_first_sheet_data_rows(r.content) for r in files.select("content").collect())
+    assert workbooks.to_bronze(workbooks.sheet_rows(files)).count() == expected
