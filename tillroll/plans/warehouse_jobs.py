@@ -429,9 +429,9 @@ def monthly_backfill_load(spark: SparkSession, folder: str) -> DataFrame:
     months = [r[0] for r in silver.where(F.col("invoice_ts").isNotNull()).select(month).distinct().orderBy(1).collect()]
     for m in months:
         batch = silver.where(month == F.lit(m))
-        store.load(batch, metrics.daily_sales(batch), m)
+        store.load(batch, metrics.daily_sales(batch), m, report=False)
     undated = silver.where(F.col("invoice_ts").isNull())
-    store.load(undated, metrics.daily_sales(undated), "undated")
+    store.load(undated, metrics.daily_sales(undated), "undated", report=False)
     inserted = store.inserted_by("dim_customer")
     return store.read("dim_customer").join(inserted, "customer_id", "left").select(
         "customer_id", "country", F.coalesce("batch_id", F.lit("existing")).alias("batch")

@@ -120,13 +120,16 @@ class WarehouseStore:
         gold: DataFrame,
         batch_id: str,
         publish: Sequence[str] = TABLE_ORDER,
-    ) -> DataFrame:
+        report: bool = True,
+    ) -> DataFrame | None:
         """Stage, check and append one batch; return rows before, inserted and after per table.
 
         ``publish`` limits which tables are appended (in table order); the others are
         staged and checked but left untouched, as after a stop between two writes.
+        With ``report=False`` no rows are counted and nothing is returned, which saves
+        a few small jobs per load when many loads run in a row.
         """
-        before = self.counts()
+        before = self.counts() if report else None
         staging = f"{self.location}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}"
         try:
             # Gold feeds both the date dimension and the facts; staging it (one row per
@@ -141,14 +144,19 @@ class WarehouseStore:
                 rows.write.mode("errorifexists").parquet(f"{staging}/{table}")
                 staged[table] = self.spark.read.schema(schemas.WAREHOUSE[table]).parquet(f"{staging}/{table}")
             self.check(staged)
-            inserted = {t: staged[t].count() if t in publish else 0 for t in TABLE_ORDER}
+            if report:
+                inserted = {t: staged[t].count() if t in publish else 0 for t in TABLE_ORDER}
+            else:
+                inserted = {t: None if t in publish else 0 for t in TABLE_ORDER}
             for table in TABLE_ORDER:
-                if inserted[table]:
+                if inserted[table] != 0:
                     self._log_inserts(table, staged[table], batch_id)
                     staged[table].write.mode("append").parquet(self.path(table))
         finally:
             if layers.exists(self.spark, staging):
                 remove_own_folder(self.spark, staging)
+        if not report:
+            return None
         rows = [(t, before[t], inserted[t], before[t] + inserted[t]) for t in TABLE_ORDER]
         return self.spark.createDataFrame(
             rows, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint"
