@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 # 'NaT' or 'DD/MM/YYYY HH:MM', is unreadable.
 INVOICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
 
-# Money is summed as fixed-point decimals with this scale, so totals do not depend on
-# how lines are partitioned (a double sum changes its last digits with the order).
+# Money is summed exactly in fixed point with this many decimals, so totals do not
+# depend on how lines are partitioned (a double sum changes its last digits with the
+# order in which partial sums meet).
 MONEY_SCALE = 6
-_MONEY_SUM_TYPE = f"decimal(38,{MONEY_SCALE})"
+_MICROS = 10**MONEY_SCALE
+_MONEY_TYPE = f"decimal(38,{MONEY_SCALE})"
 
 # Reasons a bronze line is dropped by cleaning, in the order they are tested.
 REJECT_REASONS = (
@@ -89,7 +91,18 @@ def month_start(ts: str | Column = "invoice_ts") -> Column:
 
 
 def _money_sum(c: Column) -> Column:
-    return F.sum(c.cast(_MONEY_SUM_TYPE))
+    """Exact sum of amounts rounded to ``MONEY_SCALE`` decimals, as ``decimal(38,6)``.
+
+    Each amount becomes an integer number of millionths, split into whole units and a
+    remainder below one unit; both parts are summed as longs.  Long sums run in
+    generated code (a decimal(38,6) sum allocates a BigDecimal per row and is about ten
+    times slower), neither part can overflow before some 9 * 10^12 lines in one group,
+    and only the per-group result is assembled as a decimal.
+    """
+    micros = F.rint(c * float(_MICROS)).cast("long")
+    remainder = F.pmod(micros, F.lit(_MICROS))
+    units = ((micros - remainder) / _MICROS).cast("long")
+    return F.sum(units).cast(_MONEY_TYPE) + F.sum(remainder).cast(_MONEY_TYPE) / F.lit(_MICROS)
 
 
 def total_sales(line: str | Column = "line_total") -> Column:
