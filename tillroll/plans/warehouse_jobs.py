@@ -170,7 +170,8 @@ def warehouse_create(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, folder)
     store.create()
     store.create()
-    return warehouse.describe(store.tables())
+    # Described from the files' own schemas, so the output shows the stored types.
+    return warehouse.describe({t: spark.read.parquet(store.path(t)) for t in TABLE_ORDER})
 
 
 def run_root(spark: SparkSession, name: str) -> str:
