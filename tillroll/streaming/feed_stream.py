@@ -138,11 +138,13 @@ class FeedStreamJob:
             epoch,
         )
         counted = dated.where(on_time()).select(*[c.split(" ")[0] for c in _LINE_SCHEMA.split(", ")])
+        # Counted lines are kept by invoice month: a batch writes a few folders, and a
+        # day's recompute reads only its month.
         _write_epoch(
-            counted.withColumn("day", C.invoice_day()),
+            counted.withColumn("month", C.month_start()),
             p.table("lines"),
             epoch,
-            partition_by=("day", "epoch"),
+            partition_by=("month", "epoch"),
         )
         self._upsert_gold(epoch)
 
@@ -150,14 +152,20 @@ class FeedStreamJob:
             self._insert_customers(valid, epoch)
 
     def _counted_lines(self) -> DataFrame:
-        return self.spark.read.schema(_LINE_SCHEMA + ", day date, epoch bigint").parquet(self.paths.table("lines"))
+        return self.spark.read.schema(_LINE_SCHEMA + ", month date, epoch bigint").parquet(self.paths.table("lines"))
 
     def _upsert_gold(self, epoch: int) -> None:
-        lines = self._counted_lines()
-        touched = lines.where(F.col("epoch") == epoch).select("day").distinct()
-        # Partition pruning: only the touched days' folders are read.
-        affected = lines.join(touched, "day", "left_semi").where(F.col("epoch") <= epoch)
-        layers.merge_gold_days(metrics.daily_sales(affected.drop("day", "epoch")), self.paths.table("gold"))
+        """Recompute and replace the gold days this batch's counted lines touch."""
+        lines = self._counted_lines().where(F.col("epoch") <= epoch).withColumn("_day", C.invoice_day())
+        touched = lines.where(F.col("epoch") == epoch).select("month", "_day").distinct()
+        # The semi-join on month prunes the other months' folders (dynamic partition
+        # pruning); the one on the day keeps only the touched days.
+        affected = lines.join(touched.select("month").distinct(), "month", "left_semi").join(
+            touched.select("_day"), "_day", "left_semi"
+        )
+        layers.merge_gold_days(
+            metrics.daily_sales(affected.drop("_day", "month", "epoch")), self.paths.table("gold")
+        )
 
     def _insert_customers(self, valid: DataFrame, epoch: int) -> None:
         pairs = valid.where(F.col("customer_id").isNotNull() & F.col("country").isNotNull())
