@@ -187,8 +187,12 @@ def decode_batches(all_sheets: bool, batch_rows: int = 8192):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ROW_ARROW_SCHEMA.names
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                book = Workbook(content)
+            paths, contents = batch.column("path"), batch.column("content")
+            # One workbook in Python memory at a time; Spark already bounds the bytes
+            # of each incoming Arrow batch (spark.sql.execution.arrow.maxBytesPerBatch).
+            for i in range(batch.num_rows):
+                path = paths[i].as_py()
+                book = Workbook(contents[i].as_py())
                 last = len(book.sheets) if all_sheets else min(1, len(book.sheets))
                 for pos in range(1, last + 1):
                     out = {k: [] for k in names}
