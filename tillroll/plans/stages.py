@@ -5,7 +5,8 @@ Each stage is an entry point of its own (``python -m tillroll.plans.stages STAGE
 stage wrote and exits non-zero on failure.  :func:`run_stages` runs them in order,
 starts a stage only after the previous one succeeded, and retries a failed stage once.
 
-The configuration is a JSON object with the four path settings
+The configuration is a JSON object (a local file, or a folder written by
+:func:`save_config` on any storage Spark reads) with the four path settings
 
 * ``bronze``: the bronze input (Parquet),
 * ``workbook``: the spreadsheet export a bronze table was landed from (informational),
@@ -28,16 +29,29 @@ STAGES = ("bronze_to_silver", "silver_to_gold", "gold_quality_check", "load_ware
 SETTINGS = ("bronze", "workbook", "silver", "gold")
 
 
-def load_config(path: str) -> dict:
-    with open(path) as f:
-        cfg = json.load(f)
+def check_config(cfg: dict, where: str = "configuration") -> dict:
     missing = [k for k in SETTINGS if k not in cfg]
     if missing:
-        raise KeyError(f"configuration {path} lacks {', '.join(missing)}")
+        raise KeyError(f"{where} lacks {', '.join(missing)}")
     return cfg
 
 
-def run_stage(stage: str, cfg: dict) -> None:
+def load_config(path: str, spark=None) -> dict:
+    """Read the JSON configuration: a local file, or through ``spark`` from any storage."""
+    if spark is None:
+        with open(path) as f:
+            return check_config(json.load(f), path)
+    text = "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+    return check_config(json.loads(text), path)
+
+
+def save_config(spark, cfg: dict, path: str) -> None:
+    """Write the configuration as one JSON text file in the folder ``path`` (any storage)."""
+    check_config(cfg)
+    spark.createDataFrame([(json.dumps(cfg),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def run_stage(stage: str, config_path: str) -> None:
     """Run one stage in its own Spark application."""
     from pyspark.sql import SparkSession
 
@@ -45,6 +59,7 @@ def run_stage(stage: str, cfg: dict) -> None:
 
     spark = SparkSession.builder.appName(f"tillroll-{stage}").getOrCreate()
     try:
+        cfg = load_config(config_path, spark)
         if stage == "bronze_to_silver":
             pipeline.bronze_to_silver(spark, cfg["bronze"], cfg["silver"])
         elif stage == "silver_to_gold":
@@ -110,7 +125,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         os.environ["PYSPARK_SUBMIT_ARGS"] += f" --conf {key}={value}"
     if "PYSPARK_SUBMIT_ARGS" in os.environ:
         os.environ["PYSPARK_SUBMIT_ARGS"] += " pyspark-shell"
-    run_stage(args.stage, load_config(args.config))
+    run_stage(args.stage, args.config)
     return 0
 
 

@@ -9,8 +9,6 @@ never modified.
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -391,11 +389,8 @@ def staged_etl_run(spark: SparkSession, folder: str) -> DataFrame:
         "warehouse": store.location,
         "batch_id": BATCH_ID,
     }
-    local_root = layers.local_path(root)
-    os.makedirs(local_root, exist_ok=True)
-    config_path = f"{local_root}/config.json"
-    with open(config_path, "w") as f:
-        json.dump(cfg, f)
+    config_path = f"{root}/config"
+    stages.save_config(spark, cfg, config_path)
     conf = {
         "spark.master": spark.sparkContext.master,
         "spark.ui.enabled": "false",
