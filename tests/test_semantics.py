@@ -252,11 +252,21 @@ def test_gold_overwrite_pruning_and_empty(spark, tmp_path):
     assert layers.read_gold(spark, str(tmp_path / "never-written")).count() == 0
 
 
+def _files(folder):
+    import os
+
+    return {(f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder)}
+
+
 def test_merge_rewrites_only_touched_days(spark, tmp_path):
     path = str(tmp_path / "gold")
     layers.write_gold(_gold(spark, GOLDEN_GOLD), path)
+    untouched = _files(f"{path}/invoice_date=2010-01-04")
+    touched = _files(f"{path}/invoice_date=2010-01-05")
     changed = (dt.date(2010, 1, 5), 99.0, 9, 9.0, 9)
     layers.merge_gold_days(_gold(spark, [changed]), path)
+    assert _files(f"{path}/invoice_date=2010-01-04") == untouched
+    assert _files(f"{path}/invoice_date=2010-01-05") != touched
     got = {r.invoice_date: tuple(r) for r in layers.read_gold(spark, path).collect()}
     assert got[dt.date(2010, 1, 5)] == changed
     assert got[dt.date(2010, 1, 4)] == GOLDEN_GOLD[0]
