@@ -118,3 +118,10 @@ def test_outliers_flag_spikes_and_bad_values_only(spark):
 
 def test_golden_gold_has_no_outliers_to_report(spark):
     assert outliers.gold_sanity_outliers(_gold(spark, GOLDEN_GOLD)).count() == 0
+
+
+def test_month_coverage(spark):
+    from tillroll.operators import quality
+
+    rows = [tuple(r) for r in quality.gold_month_coverage(_gold(spark, GOLDEN_GOLD)).collect()]
+    assert rows == [(dt.date(2010, 1, 1), 3, dt.date(2010, 1, 4), dt.date(2010, 1, 6), 31, 28)]

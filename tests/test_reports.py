@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 from tillroll.operators import cleaning, metrics, profiling
-from tillroll.plans import reports
+from tillroll.plans import estimates, reports
 
 CASES = [
     (reports.daily_sales, metrics.DAILY_SALES_SQL),
@@ -21,6 +21,7 @@ CASES = [
     (reports.undated_lines, cleaning.UNDATED_LINES_SQL),
     (reports.repeated_lines, profiling.REPEATED_LINES_SQL),
     (reports.bronze_null_profile, profiling.NULL_PROFILE_SQL),
+    (estimates.gold_month_coverage, estimates.GOLD_MONTH_COVERAGE_SQL),
 ]
 
 

@@ -121,3 +121,24 @@ def check_references(child: DataFrame, parent: DataFrame, columns: Sequence[str]
         F.count_if(any_null).cast("long").alias("null_dates"),
         F.count_if(~any_null & F.col("_found").isNull()).cast("long").alias("orphans"),
     ).withColumn("passed", F.col("orphans") == 0)
+
+
+def gold_month_coverage(gold: DataFrame) -> DataFrame:
+    """Per calendar month with at least one gold day: days with sales and days missing.
+
+    A day without a gold row had no counted line: a shop holiday, or lines lost to
+    unreadable dates or a missed load.  Counting per month keeps a stray date (such as
+    1900-01-01) to one row instead of a span of empty years.
+    """
+    month = F.trunc("invoice_date", "month")
+    return (
+        gold.where(F.col("invoice_date").isNotNull())
+        .groupBy(month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("days_with_sales"),
+            F.min("invoice_date").alias("first_day"),
+            F.max("invoice_date").alias("last_day"),
+        )
+        .withColumn("days_in_month", F.dayofmonth(F.last_day("month")).cast("long"))
+        .withColumn("missing_days", F.col("days_in_month") - F.col("days_with_sales"))
+    )
