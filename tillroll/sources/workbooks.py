@@ -38,13 +38,17 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 def sheet_rows(files: DataFrame, all_sheets: bool = False, partitions: int | None = None) -> DataFrame:
     """One record per stored sheet row: path, sheet name and position, row number, cells.
 
-    Only the first sheet listed in each workbook is read unless ``all_sheets``.  The
-    file listing is spread over ``partitions`` tasks (default: the cluster's default
-    parallelism) by path, so workbooks are decoded in parallel; each workbook must fit
-    in one task's memory.
+    Only the first sheet listed in each workbook is read unless ``all_sheets``.  Each
+    workbook is decoded by one task and must fit in its memory.  A table of files
+    stored in a few large row groups is first spread over ``partitions`` tasks by path
+    (default: the cluster's default parallelism); ``partitions=0`` keeps the input's
+    own split, as for a folder read with the binary file source, which already gives
+    each task its own files and needs no shuffle of their bytes.
     """
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
-    listing = files.select("path", "content").repartition(n, "path")
+    listing = files.select("path", "content")
+    if partitions != 0:
+        n = partitions or files.sparkSession.sparkContext.defaultParallelism
+        listing = listing.repartition(n, "path")
     return listing.mapInArrow(xlsx.decode_batches(all_sheets), ROW_SCHEMA)
 
 
@@ -154,5 +158,5 @@ def ingest_workbooks(spark: SparkSession, path: str, all_sheets: bool = False) -
 
     With ``all_sheets`` every sheet of every workbook is returned instead, as cells.
     """
-    rows = sheet_rows(read_workbook_files(spark, path), all_sheets=all_sheets)
+    rows = sheet_rows(read_workbook_files(spark, path), all_sheets=all_sheets, partitions=0)
     return sheet_cells(rows) if all_sheets else to_bronze(rows)
