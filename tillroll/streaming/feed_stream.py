@@ -16,12 +16,15 @@ stream with a declared schema.  Each micro-batch is handled by ``foreachBatch``:
   side table of late lines and never change a day.  The days a batch touches are
   recomputed from all counted lines of those days (an exact distinct count cannot be
   merged from daily rows) and upserted into gold, one folder per date.
-* **New customers.**  Customers not yet in the dimension are inserted once, with the
-  country of their earliest-arriving pair (a tie goes to the smaller country).
+* **New customers.**  A second streaming aggregation, per customer, keeps in state the
+  earliest-arriving (customer, country) pair of valid lines (a tie goes to the smaller
+  country) and the first and latest batch that saw the customer.  A customer first
+  seen in this batch and absent from the given dimension is inserted once; the
+  dimension is probed by scanning its id column against the batch's few new ids, so it
+  is never shuffled.
 
 Every table a batch writes is partitioned by the batch id and written with dynamic
-partition overwrite, and the customers' "seen before" anti-join reads only earlier
-batches.  A batch replayed after a failure (Spark re-runs the last uncommitted batch
+partition overwrite.  A batch replayed after a failure (Spark re-runs the last uncommitted batch
 with the same id, files, batch timestamp and restored state) therefore rewrites
 exactly its own output: the effect on every table is exactly once.  Source progress
 and the dedupe state live in the stream's checkpoint; for large state, configure the
@@ -81,13 +84,6 @@ def _write_epoch(df: DataFrame, path: str, epoch: int, partition_by=("epoch",))
     )
 
 
-def _earlier(spark: SparkSession, path: str, schema: str, epoch: int) -> DataFrame:
-    """Rows written by batches before ``epoch`` (none when the table does not exist yet)."""
-    if not layers.exists(spark, path):
-        return spark.createDataFrame([], schema + ", epoch bigint")
-    return spark.read.schema(schema + ", epoch bigint").parquet(path).where(F.col("epoch") < epoch)
-
-
 def on_time(received_at: str = "received_at", ts: str = "invoice_ts", days: int = ALLOWED_LATENESS_DAYS):
     """True when the first delivery arrived before 00:00 on the ``days``-th day after the invoice day."""
     deadline = F.date_add(C.invoice_day(ts), days).cast("timestamp_ntz")
@@ -148,9 +144,6 @@ class FeedStreamJob:
         )
         self._upsert_gold(epoch)
 
-        if self.existing_customers is not None:
-            self._insert_customers(valid, epoch)
-
     def _counted_lines(self) -> DataFrame:
         return self.spark.read.schema(_LINE_SCHEMA + ", month date, epoch bigint").parquet(self.paths.table("lines"))
 
@@ -167,18 +160,18 @@ class FeedStreamJob:
             metrics.daily_sales(affected.drop("_day", "month", "epoch")), self.paths.table("gold")
         )
 
-    def _insert_customers(self, valid: DataFrame, epoch: int) -> None:
-        pairs = valid.where(F.col("customer_id").isNotNull() & F.col("country").isNotNull())
-        first = pairs.groupBy("customer_id").agg(
-            F.min(F.struct("received_at", "country"))["country"].alias("country")
+    def process_customers(self, arrivals: DataFrame, epoch: int) -> None:
+        """Handle one micro-batch of :func:`customer_arrivals` rows."""
+        fresh = arrivals.where(F.col("_first_batch") == F.col("_last_batch")).select(
+            "customer_id", F.col("first.country").alias("country")
         )
-        known = self.existing_customers.select(F.col("customer_id").cast("long").alias("customer_id")).unionByName(
-            _earlier(self.spark, self.paths.table("new_customers"), _CUSTOMER_SCHEMA, epoch).select(
-                F.col("customer_id").cast("long").alias("customer_id")
-            )
+        # Customers of this batch already in the given dimension: a scan of its id
+        # column against the batch's new ids, which Spark broadcasts when small.
+        known = (
+            self.existing_customers.select(F.col("customer_id").cast("long").alias("customer_id"))
+            .join(fresh.select("customer_id"), "customer_id", "left_semi")
         )
-        fresh = first.join(known, "customer_id", "left_anti")
-        typed = fresh.select(
+        typed = fresh.join(known, "customer_id", "left_anti").select(
             F.when(
                 (F.col("customer_id") > 2**31 - 1) | (F.col("customer_id") < -(2**31)),
                 F.raise_error(F.concat(F.lit("customer_id: out of INT range: "), F.col("customer_id").cast("string"))),
@@ -189,18 +182,24 @@ class FeedStreamJob:
         )
         _write_epoch(typed, self.paths.table("new_customers"), epoch)
 
-    def start(self, stream: DataFrame, available_now: bool = True, query_name: str | None = None):
-        """Start the stream; with ``available_now`` it processes what has landed, then stops."""
-        writer = (
-            first_arrivals(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.process)
-            .option("checkpointLocation", self.paths.checkpoint)
-        )
-        if query_name:
-            writer = writer.queryName(query_name)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-        return writer.start()
+    def start(self, stream: DataFrame, available_now: bool = True, query_name: str | None = None) -> list:
+        """Start the stream's queries; with ``available_now`` they process what has landed, then stop.
+
+        The landing/quarantine/gold query always runs; the customer query runs when the
+        job was given an existing customer dimension.  Each has its own checkpoint.
+        """
+        plans = [(first_arrivals(stream), self.process, self.paths.checkpoint, query_name)]
+        if self.existing_customers is not None:
+            name = f"{query_name}-customers" if query_name else None
+            plans.append((customer_arrivals(stream), self.process_customers, self.paths.checkpoint + "_customers", name))
+        queries = []
+        for df, handler, checkpoint, name in plans:
+            writer = df.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
+            if name:
+                writer = writer.queryName(name)
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+            queries.append(writer.start())
+        return queries
 
     def read(self, name: str) -> DataFrame:
         """A maintained table as it stands, without the batch-id column."""
@@ -220,6 +219,14 @@ class FeedStreamJob:
 _MESSAGE_SCHEMA_COLUMNS = [c.split(" ")[0] for c in _MESSAGE_SCHEMA.split(", ")]
 
 
+def _batch_time(batch_time) -> Column:
+    if batch_time is None:
+        return F.current_timestamp()
+    if isinstance(batch_time, Column):
+        return batch_time
+    return F.lit(batch_time).cast("timestamp")
+
+
 def first_arrivals(feed: DataFrame, batch_time=None) -> DataFrame:
     """Per message: its first delivery and the first and latest batch that saw it.
 
@@ -228,26 +235,36 @@ def first_arrivals(feed: DataFrame, batch_time=None) -> DataFrame:
     for the batch and restored when a batch is replayed.  ``batch_time`` replaces it
     for a static DataFrame (a value, or a column holding each row's batch time).
     """
-    if batch_time is None:
-        t = F.current_timestamp()
-    elif isinstance(batch_time, Column):
-        t = batch_time
-    else:
-        t = F.lit(batch_time).cast("timestamp")
     delivery = F.struct("received_at", "delivery_id", *schemas.BRONZE_COLUMNS)
     # The batch time is projected first: an aggregate may not take it as an argument.
-    stamped = feed.withColumn("_batch", t)
+    stamped = feed.withColumn("_batch", _batch_time(batch_time))
     return stamped.groupBy("msg_id").agg(
         F.min(delivery).alias("first"), F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")
     )
 
 
+def customer_arrivals(feed: DataFrame, batch_time=None) -> DataFrame:
+    """Per customer: the earliest-arriving valid (customer, country) pair and the first
+    and latest batch that saw the customer (see :func:`first_arrivals` for ``batch_time``).
+
+    Redeliveries repeat their message's line with a later arrival, so the minimum over
+    all deliveries is the minimum over first deliveries.
+    """
+    valid = feed.where(C.is_valid_line() & F.col("customer_id").isNotNull() & F.col("country").isNotNull())
+    stamped = valid.withColumn("_batch", _batch_time(batch_time))
+    return stamped.groupBy("customer_id").agg(
+        F.min(F.struct("received_at", "country")).alias("first"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
+    )
+
+
 def run_to_end(job: FeedStreamJob, stream: DataFrame) -> None:
     """Process everything that has landed, in as many micro-batches as the source allows."""
-    query = job.start(stream, available_now=True)
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    for query in job.start(stream, available_now=True):
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
 
 
 def run_and_stop(job: FeedStreamJob, stream: DataFrame, batches: int, timeout: float = 600.0) -> int:
@@ -256,7 +273,8 @@ def run_and_stop(job: FeedStreamJob, stream: DataFrame, batches: int, timeout: f
     The stop may interrupt a batch in progress; restarting from the checkpoint replays
     it.  Returns the id of the last batch completed before the stop.
     """
-    query = job.start(stream, available_now=False)
+    queries = job.start(stream, available_now=False)
+    query = queries[0]
     deadline = time.monotonic() + timeout
     done = -1
     while time.monotonic() < deadline and query.isActive:
@@ -265,5 +283,6 @@ def run_and_stop(job: FeedStreamJob, stream: DataFrame, batches: int, timeout: f
             done = progress["batchId"]
             break
         time.sleep(0.05)
-    query.stop()
+    for q in queries:
+        q.stop()
     return done
