@@ -296,3 +296,34 @@ def test_filters_reach_the_scan(spark, tmp_path):
     plan = metrics.daily_sales(cleaning.clean(layers.read_bronze(spark, path)))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(quantity), IsNotNull(price), GreaterThan(quantity,0), GreaterThan(price,0.0)" in plan
     assert "ReadSchema: struct<quantity:bigint,invoice_date:string,price:double,customer_id:bigint>" in plan
+
+
+def test_added_key_report_finds_clashes_and_repeats(spark):
+    existing = {
+        "dim_customer": spark.createDataFrame([(1, "Ireland")], schemas.DIM_CUSTOMER),
+        "dim_date": spark.createDataFrame([("d1", dt.date(2010, 1, 4))], schemas.DIM_DATE),
+        "sales_fact": spark.createDataFrame([], schemas.SALES_FACT),
+    }
+    # Made-up new rows: customer 1 clashes, date key d2 repeats.
+    new = {
+        "dim_customer": spark.createDataFrame([(1, "Spain"), (2, "France")], schemas.DIM_CUSTOMER),
+        "dim_date": spark.createDataFrame([("d2", dt.date(2010, 1, 5)), ("d2", dt.date(2010, 1, 6))], schemas.DIM_DATE),
+        "sales_fact": spark.createDataFrame([], schemas.SALES_FACT),
+    }
+    got = {(r.table_name, r.key_column): (r.duplicates, r.null_keys, r.passed) for r in warehouse.added_key_report(existing, new).collect()}
+    assert got == {
+        ("dim_customer", "customer_id"): (1, 0, False),
+        ("dim_date", "date_id"): (1, 0, False),
+        ("dim_date", "invoice_date"): (0, 0, True),
+        ("sales_fact", "sale_id"): (0, 0, True),
+    }
+
+
+def test_outside_append_forces_the_full_key_check(spark, silver, tmp_path):
+    store = _store(spark, tmp_path)
+    store.load(silver, metrics.daily_sales(silver), "b1")
+    # A made-up row appended outside the store repeats an existing customer.
+    spark.createDataFrame([(1, "Ireland")], schemas.DIM_CUSTOMER).write.mode("append").parquet(store.path("dim_customer"))
+    with pytest.raises(LoadCheckError, match="dim_customer.customer_id"):
+        store.load(silver, metrics.daily_sales(silver), "b2")
+    assert store.counts() == {"dim_customer": 5, "dim_date": 3, "sales_fact": 3}
