@@ -100,6 +100,33 @@ def test_forecast_repeats_a_stable_weekly_pattern(spark):
     assert forecast.daily_sales_forecast(_gold(spark, []), horizon=7).count() == 0
 
 
+def test_forecast_beats_last_week_on_held_out_days(spark, data_root):
+    """Held-out accuracy on the given lines: cut the history at twelve dates four weeks
+    apart, forecast the next 14 days from what came before, and compare the absolute
+    revenue error (summed over all cut-offs, relative to actual revenue) with the plain
+    guess "the same weekday of the last week before the cut-off"."""
+    gold = metrics.daily_sales(reports.silver_lines(spark, f"{data_root}/sf0.1")).select(
+        "invoice_date", "total_sales", "total_quantity"
+    ).cache()
+    actual = {r.invoice_date: r.total_sales for r in gold.collect()}
+    last = max(actual)
+    forecast_error = naive_error = total = 0.0
+    for k in range(1, 13):
+        cut = last - dt.timedelta(days=28 * k)
+        history = gold.where(gold.invoice_date <= cut)
+        for r in forecast.daily_sales_forecast(history, horizon=14).collect():
+            a = actual.get(r.forecast_date, 0.0)
+            weeks_ahead = (r.forecast_date - cut).days // 7 + 1
+            naive = actual.get(r.forecast_date - dt.timedelta(days=7 * weeks_ahead), 0.0)
+            forecast_error += abs(r.total_sales_forecast - a)
+            naive_error += abs(naive - a)
+            total += a
+    gold.unpersist()
+    assert total > 0
+    assert forecast_error / total < naive_error / total
+    assert forecast_error / total < 0.5
+
+
 def test_outliers_flag_spikes_and_bad_values_only(spark):
     # Made-up damage: a 40x revenue spike, a negative revenue and a day without known customers.
     history = _weekly_history(140)
