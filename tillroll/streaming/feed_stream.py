@@ -33,6 +33,7 @@ RocksDB state store provider on the session.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass
 
@@ -135,7 +136,7 @@ class FeedStreamJob:
         )
         counted = dated.where(on_time()).select(*[c.split(" ")[0] for c in _LINE_SCHEMA.split(", ")])
         # Counted lines are kept by invoice month: a batch writes a few folders, and a
-        # day's recompute reads only its month.
+        # day's recompute lists only its months and skips files outside its time range.
         _write_epoch(
             counted.withColumn("month", C.month_start()),
             p.table("lines"),
@@ -148,14 +149,29 @@ class FeedStreamJob:
         return self.spark.read.schema(_LINE_SCHEMA + ", month date, epoch bigint").parquet(self.paths.table("lines"))
 
     def _upsert_gold(self, epoch: int) -> None:
-        """Recompute and replace the gold days this batch's counted lines touch."""
-        lines = self._counted_lines().where(F.col("epoch") <= epoch).withColumn("_day", C.invoice_day())
-        touched = lines.where(F.col("epoch") == epoch).select("month", "_day").distinct()
-        # The semi-join on month prunes the other months' folders (dynamic partition
-        # pruning); the one on the day keeps only the touched days.
-        affected = lines.join(touched.select("month").distinct(), "month", "left_semi").join(
-            touched.select("_day"), "_day", "left_semi"
-        )
+        """Recompute and replace the gold days this batch's counted lines touch.
+
+        The batch's earliest and latest invoice times bound the touched days.  The
+        bounds reach the Parquet scan as a month filter (other months' folders are
+        never listed) and an ``invoice_ts`` range (files and row groups whose min/max
+        lie outside it are skipped), so a batch reads the lines of its few days rather
+        than of whole months.  On-time lines are at most a few days old, which keeps
+        the range short.
+        """
+        lines = self._counted_lines()
+        lo, hi = lines.where(F.col("epoch") == epoch).agg(F.min("invoice_ts"), F.max("invoice_ts")).first()
+        if lo is None:
+            return
+        first_day, last_day = lo.date(), hi.date()
+        ts = F.col("invoice_ts")
+        in_range = lines.where(
+            (F.col("epoch") <= epoch)
+            & F.col("month").between(F.lit(first_day.replace(day=1)), F.lit(last_day.replace(day=1)))
+            & (ts >= F.lit(f"{first_day} 00:00:00").cast("timestamp_ntz"))
+            & (ts < F.lit(f"{last_day + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz"))
+        ).withColumn("_day", C.invoice_day())
+        touched = in_range.where(F.col("epoch") == epoch).select("_day").distinct()
+        affected = in_range.join(touched, "_day", "left_semi")
         layers.merge_gold_days(
             metrics.daily_sales(affected.drop("_day", "month", "epoch")), self.paths.table("gold")
         )
