@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 
 from tillroll import schemas
@@ -71,3 +72,44 @@ def test_restart_lands_nothing_twice(spark, tmp_path):
     # A restart over the same files finds nothing new in the checkpoint.
     fs.run_to_end(job, fs.read_feed_stream(spark, landing))
     assert sorted(tuple(r) for r in job.read("messages").collect()) == first
+
+
+# Made-up deliveries for the day-bounded recompute.  The second file brings an on-time
+# line for 30 April (the previous month) and a line for 2 May; 1 May lies inside its
+# time range but receives nothing.
+EARLY = [
+    (1, "a1", T(2024, 4, 29, 10, 5), "11", "A", None, 2, "2024-04-29 10:00:00", 1.5, 7, "Netherlands"),
+    (2, "a2", T(2024, 4, 30, 10, 5), "12", "B", None, 1, "2024-04-30 10:00:00", 4.0, 8, "France"),
+    (3, "a3", T(2024, 5, 1, 10, 5), "13", "C", None, 3, "2024-05-01 10:00:00", 2.0, 9, "Spain"),
+]
+LATER = [
+    (4, "a4", T(2024, 5, 2, 8, 0), "14", "D", None, 2, "2024-04-30 18:00:00", 3.0, 9, "Spain"),
+    (5, "a5", T(2024, 5, 2, 9, 5), "15", "E", None, 1, "2024-05-02 09:00:00", 5.0, 7, "Netherlands"),
+]
+
+
+def test_later_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out")))
+    spark.createDataFrame(EARLY, schemas.FEED).coalesce(1).write.mode("append").parquet(landing)
+    fs.run_to_end(job, fs.read_feed_stream(spark, landing))
+    gold_dir = tmp_path / "out" / "gold"
+
+    def files(day):
+        return sorted(os.listdir(gold_dir / f"invoice_date={day}"))
+
+    before = {d: files(d) for d in ("2024-04-29", "2024-04-30", "2024-05-01")}
+    time.sleep(0.01)
+    spark.createDataFrame(LATER, schemas.FEED).coalesce(1).write.mode("append").parquet(landing)
+    fs.run_to_end(job, fs.read_feed_stream(spark, landing))
+
+    assert files("2024-04-29") == before["2024-04-29"]
+    assert files("2024-05-01") == before["2024-05-01"]
+    assert files("2024-04-30") != before["2024-04-30"]
+    gold = {r.invoice_date: tuple(r)[1:] for r in job.read("gold").collect()}
+    assert gold == {
+        dt.date(2024, 4, 29): (3.0, 2, 1.5, 1),
+        dt.date(2024, 4, 30): (10.0, 3, 3.5, 2),
+        dt.date(2024, 5, 1): (6.0, 3, 2.0, 1),
+        dt.date(2024, 5, 2): (5.0, 1, 5.0, 1),
+    }
