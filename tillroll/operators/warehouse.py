@@ -149,6 +149,57 @@ def reload_duplicates(sales_fact: DataFrame) -> DataFrame:
     )
 
 
+# Revenue copies within half a cent of gold agree; units must be equal.
+RECONCILE_TOLERANCE = 0.005
+
+
+def reconcile_facts(sales_fact: DataFrame, gold: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
+    """Per date, the warehouse facts against the gold day they should hold.
+
+    Columns: invoice_date, gold_total_sales, gold_total_quantity (null without a gold
+    day), facts (copies in the fact table), facts_matching (copies whose revenue is
+    within ``tolerance`` of gold's and whose units equal gold's) and status, the first
+    that applies of: ``no gold`` (facts of a day gold does not have), ``not loaded`` (a
+    gold day without a fact: a partial load), ``differs`` (some copy disagrees with
+    gold), ``repeated`` (several copies, all agreeing: a doubled load) and ``matches``.
+    Facts without a date form one ``no gold`` row.  Both sides hold a few rows per
+    day whatever the line volume, so the joins stay small.
+    """
+    g = gold.select(
+        "invoice_date",
+        F.col("total_sales").alias("gold_total_sales"),
+        F.col("total_quantity").alias("gold_total_quantity"),
+        F.lit(True).alias("_gold"),
+    )
+    agree = (F.abs(F.col("total_sales") - F.col("gold_total_sales")) <= tolerance) & (
+        F.col("total_quantity") == F.col("gold_total_quantity")
+    )
+    per_date = (
+        sales_fact.select("invoice_date", "total_sales", "total_quantity")
+        .join(g, "invoice_date", "left")
+        .groupBy("invoice_date")
+        .agg(F.count(F.lit(1)).alias("facts"), F.count(F.when(agree, 1)).alias("facts_matching"))
+    )
+    both = g.join(per_date, "invoice_date", "full_outer")
+    facts = F.coalesce(F.col("facts"), F.lit(0)).cast("long")
+    matching = F.coalesce(F.col("facts_matching"), F.lit(0)).cast("long")
+    status = (
+        F.when(F.col("_gold").isNull(), "no gold")
+        .when(facts == 0, "not loaded")
+        .when(matching < facts, "differs")
+        .when(facts > 1, "repeated")
+        .otherwise("matches")
+    )
+    return both.select(
+        "invoice_date",
+        "gold_total_sales",
+        "gold_total_quantity",
+        facts.alias("facts"),
+        matching.alias("facts_matching"),
+        status.alias("status"),
+    )
+
+
 def preview_facts(sales_fact: DataFrame, n: int = 10) -> DataFrame:
     """A repeatable preview: the first ``n`` facts by date (nulls last), then sale id."""
     return sales_fact.orderBy(F.col("invoice_date").asc_nulls_last(), F.col("sale_id").asc()).limit(n)

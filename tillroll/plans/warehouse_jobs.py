@@ -141,6 +141,13 @@ def fact_reload_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.reload_duplicates(existing_tables(spark, folder)["sales_fact"])
 
 
+def fact_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, the stored facts against gold computed from the lines (see
+    :func:`tillroll.operators.warehouse.reconcile_facts`): partial, doubled or drifted loads."""
+    gold = metrics.daily_sales(silver_lines(spark, folder))
+    return warehouse.reconcile_facts(existing_tables(spark, folder)["sales_fact"], gold)
+
+
 def fact_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The project's two rules over the stored facts, as a report (does not raise)."""
     return quality.quality_report(existing_tables(spark, folder)["sales_fact"], warehouse.fact_rules())
@@ -342,6 +349,26 @@ SELECT invoice_date, COUNT(*) AS facts,
 FROM wh_sales_fact WHERE invoice_date IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1
 """
 
+# Per date, stored facts against gold from the lines, as DuckDB SQL.
+FACT_GOLD_RECONCILIATION_SQL = f"""
+WITH gold AS ({metrics.DAILY_SALES_SQL}),
+per_date AS (
+  SELECT f.invoice_date, COUNT(*) AS facts,
+         COUNT(*) FILTER (WHERE abs(CAST(f.total_sales AS DOUBLE) - g.total_sales) <= 0.005
+                          AND f.total_quantity = g.total_quantity) AS facts_matching
+  FROM wh_sales_fact f LEFT JOIN gold g ON f.invoice_date = g.invoice_date
+  GROUP BY 1)
+SELECT COALESCE(g.invoice_date, p.invoice_date) AS invoice_date,
+       g.total_sales AS gold_total_sales, g.total_quantity AS gold_total_quantity,
+       COALESCE(p.facts, 0) AS facts, COALESCE(p.facts_matching, 0) AS facts_matching,
+       CASE WHEN g.invoice_date IS NULL THEN 'no gold'
+            WHEN p.facts IS NULL THEN 'not loaded'
+            WHEN p.facts_matching < p.facts THEN 'differs'
+            WHEN p.facts > 1 THEN 'repeated'
+            ELSE 'matches' END AS status
+FROM gold g FULL OUTER JOIN per_date p ON g.invoice_date = p.invoice_date
+"""
+
 FACT_QUALITY_GATE_SQL = """
 SELECT 'Non-positive total_sales present' AS rule, COUNT(*) FILTER (WHERE total_sales <= 0) AS violations,
        COUNT(*) FILTER (WHERE total_sales <= 0) = 0 AS passed FROM wh_sales_fact
