@@ -174,15 +174,22 @@ def reconcile_facts(sales_fact: DataFrame, gold: DataFrame, tolerance: float = R
     agree = (F.abs(F.col("total_sales") - F.col("gold_total_sales")) <= tolerance) & (
         F.col("total_quantity") == F.col("gold_total_quantity")
     )
-    per_date = (
-        sales_fact.select("invoice_date", "total_sales", "total_quantity")
-        .join(g, "invoice_date", "left")
+    # One outer join pairs every fact with its gold day and keeps unmatched days on
+    # both sides; gold has one row per date, so its values are the group's maximum.
+    both = (
+        sales_fact.select("invoice_date", "total_sales", "total_quantity", F.lit(1).alias("_fact"))
+        .join(g, "invoice_date", "full_outer")
         .groupBy("invoice_date")
-        .agg(F.count(F.lit(1)).alias("facts"), F.count(F.when(agree, 1)).alias("facts_matching"))
+        .agg(
+            F.max("gold_total_sales").alias("gold_total_sales"),
+            F.max("gold_total_quantity").alias("gold_total_quantity"),
+            F.max("_gold").alias("_gold"),
+            F.count("_fact").alias("facts"),
+            F.count(F.when(agree, 1)).alias("facts_matching"),
+        )
     )
-    both = g.join(per_date, "invoice_date", "full_outer")
-    facts = F.coalesce(F.col("facts"), F.lit(0)).cast("long")
-    matching = F.coalesce(F.col("facts_matching"), F.lit(0)).cast("long")
+    facts = F.col("facts").cast("long")
+    matching = F.col("facts_matching").cast("long")
     status = (
         F.when(F.col("_gold").isNull(), "no gold")
         .when(facts == 0, "not loaded")
