@@ -104,7 +104,8 @@ def sales_fact_after_load(spark: SparkSession, folder: str) -> DataFrame:
 def _with_new_rows(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     current = existing_tables(spark, folder)
     silver = silver_lines(spark, folder)
-    gold = metrics.daily_sales(silver)
+    # Gold feeds the new dates and the new facts: computed once.
+    gold = layers.checkpointed(metrics.daily_sales(silver))
     new = {
         "dim_customer": warehouse.new_dim_customers(cleaning.customer_countries(silver), current["dim_customer"]),
         "dim_date": warehouse.new_dim_dates(gold, current["dim_date"]),

@@ -25,12 +25,14 @@ def workbook_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_type_errors(spark: SparkSession, folder: str) -> DataFrame:
     """First-sheet values under quantity, customer id or price that cannot be typed."""
-    return workbooks.type_errors(workbooks.sheet_rows(_files(spark, folder)))
+    # Header and data cells come from the same decoded rows: decode each workbook once.
+    return workbooks.type_errors(layers.checkpointed(workbooks.sheet_rows(_files(spark, folder))))
 
 
 def land_workbooks(spark: SparkSession, files: DataFrame, bronze: str) -> DataFrame:
     """Land first sheets as typed bronze (replacing earlier output) and read it back."""
-    layers.write_bronze(workbooks.to_bronze(workbooks.sheet_rows(files)), bronze)
+    # Header maps and data rows come from the same decoded rows: decode each workbook once.
+    layers.write_bronze(workbooks.to_bronze(layers.checkpointed(workbooks.sheet_rows(files))), bronze)
     return layers.read_bronze(spark, bronze)
 
 

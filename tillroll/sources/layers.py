@@ -44,6 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` evaluated once and saved under the session's shared checkpoint folder.
+
+    For small results that a job uses several times, such as daily gold (one row per
+    day): later uses read the saved rows instead of recomputing them from the lines,
+    and the loss of an executor does not send the work back to the source.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_root(spark: SparkSession, name: str = "run") -> str:
     """A fresh, uniquely named folder for one job's intermediate and output tables.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.cleaning import HEADER_TO_BRONZE
-from tillroll.sources import xlsx
+from tillroll.sources import layers, xlsx
 
 # The decoder is shipped to the Python workers by value: executors need only the
 # standard library, numpy and pyarrow, not this package.
@@ -159,4 +159,7 @@ def ingest_workbooks(spark: SparkSession, path: str, all_sheets: bool = False) -
     With ``all_sheets`` every sheet of every workbook is returned instead, as cells.
     """
     rows = sheet_rows(read_workbook_files(spark, path), all_sheets=all_sheets, partitions=0)
-    return sheet_cells(rows) if all_sheets else to_bronze(rows)
+    if all_sheets:
+        return sheet_cells(rows)
+    # Header maps and data rows both come from the decoded rows: decode each file once.
+    return to_bronze(layers.checkpointed(rows))
