@@ -23,8 +23,11 @@ from tillroll.sources.layers import read_table
 
 #: At a similarity of 0.8, a pair shares one of 32 bands of 6 minima with probability 0.9999.
 BANDS, ROWS = 32, 6
-#: Of one bit per minimum, a pair at 0.8 differs in 19 of 192 on average; this is 4.5 deviations more.
-MOST_DIFFERING_BITS = 38
+#: Words of 64 one-bit minima in the finer signature, and the bits in which a pair may differ:
+#: at 0.8 a pair differs in 205 of 2,048 on average, and this is 4.5 deviations more.
+FINE_WORDS, FINE_BITS = 32, 266
+#: Texts of each bucket that all its others are held against first, and the bits in which such a pair may differ.
+CENTRES, CENTRE_BITS = 6, 22
 #: Percent of the union that two sets must share.
 SIMILARITY = 80
 SEED = 20240607
@@ -63,16 +66,16 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return sets
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def signatures(sets: list[np.ndarray], functions: int = BANDS * ROWS, seed: int = SEED) -> np.ndarray:
     """Per set, the minimum of ``a * x + b`` modulo 2**32 for each of the hash functions."""
-    rng = np.random.default_rng(SEED)
-    a = rng.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1)
-    b = rng.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32)
-    out = np.full((len(sets), BANDS * ROWS), 2**32 - 1, np.uint32)
+    rng = np.random.default_rng(seed)
+    a = rng.integers(0, 2**32, (functions, 1), np.uint32) | np.uint32(1)
+    b = rng.integers(0, 2**32, (functions, 1), np.uint32)
+    out = np.full((len(sets), functions), 2**32 - 1, np.uint32)
     for i, s in enumerate(sets):
         x = (s >> np.uint64(32)).astype(np.uint32)
-        for at in range(0, len(x), 1024):
-            hashed = a * x[at : at + 1024]
+        for at in range(0, len(x), 256):
+            hashed = a * x[at : at + 256]
             hashed += b
             np.minimum(out[i], hashed.min(axis=1), out=out[i])
     return out
@@ -90,6 +93,11 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def _packed(minima: np.ndarray) -> np.ndarray:
+    """One bit of each minimum, 64 to a word."""
+    return np.packbits((minima >> np.uint32(7) & np.uint32(1)).astype(np.uint8), axis=1).view(np.int64)
+
+
 def _sign(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +108,7 @@ def _sign(width: int):
                 key = np.zeros((j - i, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(ROWS):
                     key = _mixed(key * np.uint64(0x9E3779B97F4A7C15) + minima[:, k::ROWS])
-                bits = np.packbits((minima & 1).astype(np.uint8), axis=1).view(np.int64)
+                bits = _packed(minima)
                 total = [int(s.sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
                 other = [int(_mixed(s ^ np.uint64(SEED)).sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
                 part = batch.slice(i, j - i)
@@ -117,26 +125,40 @@ def _sign(width: int):
     return run
 
 
-def _confirm(width: int):
+def _shingle(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
-            left, right = batch.column("text_a"), batch.column("text_b")
-            linked, held, of = [], -1, None
-            for i in range(len(a)):
-                if a[i] != held:
-                    held, of = a[i], shingle_sets([left[i].as_py()], width)[0]
-                other = shingle_sets([right[i].as_py()], width)[0]
-                both = len(np.intersect1d(of, other, assume_unique=True))
-                if 100 * both >= SIMILARITY * (len(of) + len(other) - both):
-                    linked.append(i)
-            yield pa.RecordBatch.from_arrays([pa.array([a[i] for i in linked], pa.int64()), pa.array([b[i] for i in linked], pa.int64())], ["a", "b"])
+            texts = batch.column("text").to_pylist()
+            for i, j in _blocks(texts):
+                sets = [s.tobytes() for s in shingle_sets(texts[i:j], width)]
+                yield pa.RecordBatch.from_arrays([batch.column("row_id").slice(i, j - i), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     return run
 
 
-def _differing(x: str, y: str) -> Column:
-    return sum((F.bit_count(F.col(f"{x}.m{k}").bitwiseXOR(F.col(f"{y}.m{k}"))) for k in range(3)), F.lit(0))
+def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+        bits = _packed(signatures(sets, 64 * FINE_WORDS, SEED + 1))
+        words = [pa.array(np.ascontiguousarray(bits[:, k])) for k in range(FINE_WORDS)]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), *words], ["node", *(f"f{k}" for k in range(FINE_WORDS))])
+
+
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        linked = []
+        for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            linked.append(100 * both >= SIMILARITY * (len(x) + len(y) - both))
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _alike(x: str, y: str, words: list[str], bits: int) -> Column:
+    """Whether two nodes' packed minima differ in few bits and their set sizes allow a link."""
+    differing = sum((F.bit_count(F.col(f"{x}.{w}").bitwiseXOR(F.col(f"{y}.{w}"))) for w in words), F.lit(0))
+    sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (differing <= bits)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -159,14 +181,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = saved(small.distinct(), "edges")
 
 
-def _links(pairs: DataFrame, signed: DataFrame, width: int) -> DataFrame:
+def _links(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """Those of the candidate ``pairs`` whose whole sets are similar enough."""
-    pairs = saved(pairs.distinct(), "pairs")
-    needed = pairs.select(F.col("a").alias("row_id")).union(pairs.select("b")).distinct()
-    texts = saved(signed.select("row_id", "text").join(needed, "row_id", "left_semi"), "texts")
-    right = pairs.join(texts.select(F.col("row_id").alias("b"), F.col("text").alias("text_b")), "b")
-    rows = right.join(texts.select(F.col("row_id").alias("a"), F.col("text").alias("text_a")), "a")
-    return saved(rows.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width), "a long, b long"), "links")
+    rows = pairs.distinct().join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
+    rows = rows.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+    return saved(rows.select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a long, b long"), "links")
 
 
 def near_classes(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,30 +203,43 @@ def near_classes(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_c
         signed.where("n_shingles > 0").groupBy(*same).agg(F.min("row_id").alias("node"), F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")).alias("first")), "sets"
     )
     nodes = signed.drop("text").join(sets.select(F.col("node").alias("row_id")), "row_id", "left_semi")
-    nodes = saved(nodes.select(F.col("row_id").alias("node"), "buckets", "m0", "m1", "m2"), "nodes")
-    bits = nodes.select("node", "m0", "m1", "m2")
+    nodes = saved(nodes.select(F.col("row_id").alias("node"), "buckets", "n_shingles", "m0", "m1", "m2"), "nodes")
+    bits = nodes.drop("buckets")
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
-    placed = saved(placed.join(shared.drop("last"), "bucket"), "buckets")
-
-    # First every text against the first of each of its buckets, which joins most groups.
-    star = placed.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    star = star.join(bits.alias("x"), F.col("a") == F.col("x.node")).join(bits.alias("y"), F.col("b") == F.col("y.node")).where(_differing("x", "y") <= MOST_DIFFERING_BITS)
-    links = _links(star.select("a", "b"), signed, width)
+    centres = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"c{k}") for k in range(CENTRES)]
+    shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
+    placed = saved(placed.join(shared, "bucket"), "buckets")
+    centres = placed.groupBy("bucket").agg(F.array_distinct(F.array(*centres)).alias("centres"))
+
+    near = placed.select(F.col("node").alias("row_id")).distinct()
+    texts = signed.select("row_id", "text").join(near, "row_id", "left_semi")
+    shingles = saved(texts.mapInArrow(_shingle(width), "node long, shingles binary"), "shingles")
+
+    # First every text against a few of each of its buckets, the same few in most buckets of a
+    # group. This joins nearly all of a group; what it misses is found below.
+    star = placed.join(centres, "bucket").select("node", F.explode("centres").alias("centre")).where("node != centre")
+    star = star.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    star = star.join(bits.alias("x"), F.col("a") == F.col("x.node")).join(bits.alias("y"), F.col("b") == F.col("y.node")).where(_alike("x", "y", ["m0", "m1", "m2"], CENTRE_BITS))
+    links = _links(star.select("a", "b"), shingles)
     parts = connected_components(links)
 
     # Then, in buckets that still hold several components, every text outside the largest
-    # against the texts of other components, so that no link between components is lost.
+    # against the texts of other components, so that no link between components is lost. A
+    # finer signature keeps the many pairs just below the limit from being looked up, and a
+    # pair counts in the first of its shared buckets only.
     placed = placed.select("bucket", "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
-    mixed = placed.join(sizes.where("parts > 1").select("bucket", F.col("most.component").alias("main")), "bucket")
-    mixed = saved(mixed.join(bits, "node"), "mixed")
+    mixed = saved(placed.join(sizes.where("parts > 1").select("bucket", F.col("most.component").alias("main")), "bucket"), "mixed")
+    fine = saved(shingles.join(mixed.select("node").distinct(), "node", "left_semi").mapInArrow(_refine, f"node long, {', '.join(f'f{k} long' for k in range(FINE_WORDS))}"), "fine")
+    mixed = saved(mixed.join(fine.join(nodes.select("node", "n_shingles", "buckets"), "node"), "node"), "mixed")
     x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
     apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component"))
-    rest = x.join(y, apart & once & (_differing("x", "y") <= MOST_DIFFERING_BITS))
+    alike = _alike("x", "y", [f"f{k}" for k in range(FINE_WORDS)], FINE_BITS)
+    first = F.element_at(F.array_intersect("x.buckets", "y.buckets"), 1) == F.col("x.bucket")
+    rest = x.join(y, apart & once & alike & first)
     rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-    parts = connected_components(links.union(_links(rest, signed, width)))
+    parts = connected_components(links.union(_links(rest, shingles)))
 
     sets = sets.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = sets.groupBy("component").agg(F.min("first").alias("chosen"))
