@@ -169,8 +169,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, columns unchanged."""
-    stats = saved(with_statistics(docs.select("text", "lang", "source")).select("lang", "source", F.col("__stats").alias("stats")), "statistics")
-    return judged(with_statistics(docs), fit_groups(stats)).where("__kept").select(docs.columns)
+    rows = saved(with_statistics(docs), "statistics")  # counted once, for the estimate and the verdict
+    groups = fit_groups(rows.select("lang", "source", F.col("__stats").alias("stats")))
+    return judged(rows, groups).where("__kept").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
