@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import text_of
+from tillroll.llm.word_ids import of_worker
 from tillroll.sources.layers import read_table
 
 #: The split pattern of the public 50k byte-level vocabulary; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Transitions and pieces that a task remembers before it starts afresh.
-KNOWN = 300_000
+#: Transitions and pieces that a Python worker remembers before it starts afresh.
+KNOWN = 600_000
 LONGEST_KNOWN = 40
 BLOCK = 4096
 
@@ -78,7 +79,7 @@ class Transducer:
         if new not in self.numbers:
             self.numbers[new] = len(self.states)
             self.states.append(new)
-        self.steps[state, byte] = found = (self.numbers[new], tuple(sure))
+        self.steps[state << 8 | byte] = found = (self.numbers[new], tuple(sure))
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -86,8 +87,10 @@ class Transducer:
             self.reset()
         out, state, steps = [], 0, self.steps
         for byte in piece:
-            state, sure = steps.get((state, byte)) or self.step(state, byte)
-            out += sure
+            found = steps.get(state << 8 | byte) or self.step(state, byte)
+            state = found[0]
+            if found[1]:
+                out += found[1]
         return [*out, *self.states[state][-1][2]]
 
 
@@ -99,7 +102,7 @@ def read_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 def _encode(ranks: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, split, known = Transducer(ranks), regex.compile(SPLIT), {}
+        transducer, split, known = of_worker(f"bpe-{hash(frozenset(ranks.items()))}", lambda: (Transducer(ranks), regex.compile(SPLIT), {}))
 
         def ids_of(piece: str) -> bytes:
             ids = np.array(transducer.encode(piece.encode()), "<u4").tobytes()

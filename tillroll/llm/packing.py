@@ -13,43 +13,29 @@ import os
 import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import saved, text_of
+from tillroll.llm.word_ids import word_encoder
 from tillroll.sources.layers import read_table
 
 CAPACITY = 2048
 SEPARATOR = 0
 #: Rows that one task ranks at most, on average.
 RANKED_ROWS = 500_000
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
 
 
 def _cut(tokenizer_json: str, capacity: int):
-    """Rows of ids per piece; words between ASCII white space are encoded once each."""
+    """Rows of place, length and checksum per piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        known: dict[bytes, bytes] = {}
+        encoder = word_encoder(tokenizer_json, "<u4")
         for batch in batches:
             out: list[tuple] = []
             for row, doc, text in zip(*(batch.column(c).to_pylist() for c in ("row_id", "doc_id", "text")), strict=True):
-                words = text.split()
-                new = list({w for w in words if w not in known})
-                if len(known) + len(new) > KNOWN_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for w, e in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                    known[w] = np.array(e.ids, "<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + SEPARATOR.to_bytes(4, "little")
+                ids = encoder.encode(text) + SEPARATOR.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     out.append((row, doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -8,7 +8,6 @@ so place ``n`` is at a known byte of a known shard and reading can resume anywhe
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.packing import KNOWN_WORDS, SEPARATOR, word_tokenizer
+from tillroll.llm.packing import SEPARATOR, word_tokenizer
 from tillroll.llm.tables import saved, text_of
+from tillroll.llm.word_ids import word_encoder
 from tillroll.sources import layers
 
 LENGTH = 2048
@@ -32,12 +32,7 @@ def _sequences(tokenizer_json: str, length: int):
     """Sequences of 16-bit ids with the documents in them; a task's last one is filled with 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        known: dict[bytes, bytes] = {}
+        encoder = word_encoder(tokenizer_json, "<u2")
         rest, inside = b"", []
 
         def emit(full: list[tuple[bytes, list]]) -> pa.RecordBatch:
@@ -46,14 +41,7 @@ def _sequences(tokenizer_json: str, length: int):
         for batch in batches:
             full = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                words = text.split()
-                new = list({w for w in words if w not in known})
-                if len(known) + len(new) > KNOWN_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for w, e in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                    known[w] = np.array(e.ids, "<u2").tobytes()
-                rest += b"".join(map(known.__getitem__, words)) + SEPARATOR.to_bytes(2, "little")
+                rest += encoder.encode(text) + SEPARATOR.to_bytes(2, "little")
                 inside.append(doc)
                 while len(rest) >= 2 * length:
                     full.append((rest[: 2 * length], inside))
