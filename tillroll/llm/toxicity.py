@@ -10,6 +10,7 @@ subsequence, and scoring a text needs no comparison with the landmarks.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
@@ -23,7 +24,7 @@ from tillroll.llm.tables import text_of
 from tillroll.sources.layers import read_table
 
 #: Labelled documents of each class that the machine is fitted on, at most.
-TRAINING_DOCUMENTS = 2400
+TRAINING_DOCUMENTS = 1200
 LANDMARKS = 96
 #: Letters of a word compared at once, its beginning mark included; longer words slide through.
 SPAN = 8
@@ -129,7 +130,7 @@ def _fit_words(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float]:
     """Weights per subsequence and the bias of the support vector machine."""
     # Sentences carry their document's label; which word of a toxic one is to blame is learned:
     # at first the one most typical of toxic sentences, then the one that the machine rates highest.
-    sentences = [(i, sorted(set(words_of(s)))) for i, t in enumerate(texts) for s in re.split(r"[.!?\n]+", t) if s.strip()]
+    sentences = [(i, sorted(set(map(sys.intern, words_of(s))))) for i, t in enumerate(texts) for s in re.split(r"[.!?\n]+", t) if s.strip()]
     seen = Counter(), Counter()
     spoken: list[set[str]] = [set() for _ in texts]
     for i, s in sentences:
@@ -164,7 +165,7 @@ def _fit_words(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float]:
     word_score = np.full(len(words), -np.inf)
     np.maximum.at(word_score, owner, lean[inverse])
     clean = np.flatnonzero(found[0] > 0)
-    clean = np.union1d(clean[:: max(1, len(clean) // 40_000)], common[:2000][found[0][common[:2000]] > 0])
+    clean = np.union1d(clean[:: max(1, len(clean) // 20_000)], common[:2000][found[0][common[:2000]] > 0])
     limit = 1.0
     for _ in range(3):
         blamed = set()
