@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from decimal import ROUND_HALF_EVEN, Decimal
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,8 +56,8 @@ def _ts(text):
     return dt.datetime.fromisoformat(text if len(text) > 10 else text + " 00:00:00")
 
 
-def _micros(x: float) -> Decimal:
-    return Decimal(repr(x)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_EVEN)
+def _exact(x: float) -> Decimal:
+    return Decimal(repr(x))
 
 
 def _gold(rows):
@@ -67,9 +67,9 @@ def _gold(rows):
         if not _valid(q, p) or ts is None:
             continue
         g = days.setdefault(ts.date(), {"sales": Decimal(0), "qty": 0, "price": Decimal(0), "n": 0, "cust": set()})
-        g["sales"] += _micros(q * p)
+        g["sales"] += _exact(q * p)
         g["qty"] += q
-        g["price"] += _micros(p)
+        g["price"] += _exact(p)
         g["n"] += 1
         if c is not None:
             g["cust"].add(c)

@@ -273,17 +273,26 @@ def test_merge_rewrites_only_touched_days(spark, tmp_path):
     assert len(got) == 3
 
 
-def test_pipeline_stops_on_failed_gate_and_empty_gold(spark, tmp_path):
-    # A made-up line whose price is below a millionth.
-    bad_lines = [("1", "A", None, 1, "2010-01-04 09:00:00", 0.0000001, 1, "Ireland")]
-    bronze_path = str(tmp_path / "bronze")
-    layers.write_bronze(bronze(spark, bad_lines), bronze_path)
-    wh = str(tmp_path / "wh")
-    # The sub-micro price sums to 0 at six decimals, so the revenue rule fails.
-    with pytest.raises(quality.QualityError):
-        pipeline.run_pipeline(spark, bronze_path, str(tmp_path / "run1"), "b1", warehouse=wh)
+def test_money_has_no_upper_limit_and_no_lower_cut(spark):
+    # Made-up prices far outside the usual range.
+    lines = [("1", "A", None, 2, "2010-01-04 09:00:00", 1e13, 1, "Ireland"), ("2", "A", None, 1, "2010-01-05 09:00:00", 1e-7, 1, "Ireland")]
+    got = {r.invoice_date.day: (r.total_sales, r.avg_price) for r in metrics.daily_sales(cleaning.clean(bronze(spark, lines))).collect()}
+    assert got == {4: (2e13, 1e13), 5: (1e-7, 1e-7)}
+
+
+def test_pipeline_stops_on_failed_gate_and_empty_gold(spark, tmp_path, monkeypatch):
+    bronze_path, wh = str(tmp_path / "bronze"), str(tmp_path / "wh")
+    layers.write_bronze(bronze(spark), bronze_path)
+
+    def damaged(session, silver, gold):
+        layers.write_gold(metrics.daily_sales(layers.read_silver(session, silver)).withColumn("total_sales", -F.col("total_sales")), gold)
+
+    with monkeypatch.context() as changed:
+        changed.setattr(pipeline, "silver_to_gold", damaged)
+        with pytest.raises(quality.QualityError):
+            pipeline.run_pipeline(spark, bronze_path, str(tmp_path / "run1"), "b1", warehouse=wh)
     assert not layers.exists(spark, wh)
-    assert layers.read_gold(spark, str(tmp_path / "run1" / "gold")).count() == 1
+    assert layers.read_gold(spark, str(tmp_path / "run1" / "gold")).count() == 3
     empty_path = str(tmp_path / "empty")
     layers.write_bronze(bronze(spark, []), empty_path)
     with pytest.raises(pipeline.EmptyGoldError):
@@ -298,27 +307,6 @@ def test_filters_reach_the_scan(spark, tmp_path):
     assert "ReadSchema: struct<quantity:bigint,invoice_date:string,price:double,customer_id:bigint>" in plan
 
 
-def test_added_key_report_finds_clashes_and_repeats(spark):
-    existing = {
-        "dim_customer": spark.createDataFrame([(1, "Ireland")], schemas.DIM_CUSTOMER),
-        "dim_date": spark.createDataFrame([("d1", dt.date(2010, 1, 4))], schemas.DIM_DATE),
-        "sales_fact": spark.createDataFrame([], schemas.SALES_FACT),
-    }
-    # Made-up new rows: customer 1 clashes, date key d2 repeats.
-    new = {
-        "dim_customer": spark.createDataFrame([(1, "Spain"), (2, "France")], schemas.DIM_CUSTOMER),
-        "dim_date": spark.createDataFrame([("d2", dt.date(2010, 1, 5)), ("d2", dt.date(2010, 1, 6))], schemas.DIM_DATE),
-        "sales_fact": spark.createDataFrame([], schemas.SALES_FACT),
-    }
-    got = {(r.table_name, r.key_column): (r.duplicates, r.null_keys, r.passed) for r in warehouse.added_key_report(existing, new).collect()}
-    assert got == {
-        ("dim_customer", "customer_id"): (1, 0, False),
-        ("dim_date", "date_id"): (1, 0, False),
-        ("dim_date", "invoice_date"): (0, 0, True),
-        ("sales_fact", "sale_id"): (0, 0, True),
-    }
-
-
 def test_outside_append_forces_the_full_key_check(spark, silver, tmp_path):
     store = _store(spark, tmp_path)
     store.load(silver, metrics.daily_sales(silver), "b1")

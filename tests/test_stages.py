@@ -33,7 +33,10 @@ def _config(tmp_path, bronze_path):
     return str(path), cfg
 
 
-def test_four_applications_hand_over_through_folders(spark, tmp_path):
+def test_four_applications_hand_over_through_folders(spark, tmp_path, monkeypatch):
+    # As under spark-submit: the caller's gateway must not reach the stages.
+    monkeypatch.setenv("PYSPARK_GATEWAY_PORT", "1")
+    monkeypatch.setenv("PYSPARK_GATEWAY_SECRET", "made-up")
     bronze_path = str(tmp_path / "bronze")
     layers.write_bronze(bronze(spark), bronze_path)
     path, cfg = _config(tmp_path, bronze_path)

@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 # Invoice times accepted by the cleaning step: 'YYYY-MM-DD HH:MM:SS', the same with a
 # 'T' between date and time, or a bare 'YYYY-MM-DD' (midnight).  Anything else, such as
 # 'NaT' or 'DD/MM/YYYY HH:MM', is unreadable.
-INVOICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
-
-# Money is summed exactly in fixed point with this many decimals, so totals do not
-# depend on how lines are partitioned (a double sum changes its last digits with the
-# order in which partial sums meet).
-MONEY_SCALE = 6
-_MICROS = 10**MONEY_SCALE
-_MONEY_TYPE = f"decimal(38,{MONEY_SCALE})"
+INVOICE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?\z"
 
 # Reasons a bronze line is dropped by cleaning, in the order they are tested.
 REJECT_REASONS = (
@@ -90,24 +83,18 @@ def month_start(ts: str | Column = "invoice_ts") -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-def _money_sum(c: Column) -> Column:
-    """Exact sum of amounts rounded to ``MONEY_SCALE`` decimals, as ``decimal(38,6)``.
+def _settled(c: Column) -> Column:
+    """A measure to 13 significant digits.
 
-    Each amount becomes an integer number of millionths, split into whole units and a
-    remainder below one unit; both parts are summed as longs.  Long sums run in
-    generated code (a decimal(38,6) sum allocates a BigDecimal per row and is about ten
-    times slower), neither part can overflow before some 9 * 10^12 lines in one group,
-    and only the per-group result is assembled as a decimal.
+    A sum of doubles changes its last digits with the order in which partial sums meet;
+    rounding the result once per group makes equal lines give equal measures.
     """
-    micros = F.rint(c * float(_MICROS)).cast("long")
-    remainder = F.pmod(micros, F.lit(_MICROS))
-    units = ((micros - remainder) / _MICROS).cast("long")
-    return F.sum(units).cast(_MONEY_TYPE) + F.sum(remainder).cast(_MONEY_TYPE) / F.lit(_MICROS)
+    return F.when(c.isNotNull(), F.format_string("%.12e", c).cast("double"))
 
 
 def total_sales(line: str | Column = "line_total") -> Column:
-    """Gross revenue: the sum of line totals, summed exactly and returned as a double."""
-    return _money_sum(_col(line)).cast("double")
+    """Gross revenue: the sum of line totals, as a double."""
+    return _settled(F.sum(_col(line)))
 
 
 def total_quantity(quantity: str | Column = "quantity") -> Column:
@@ -117,8 +104,7 @@ def total_quantity(quantity: str | Column = "quantity") -> Column:
 
 def avg_price(price: str | Column = "price") -> Column:
     """Mean unit price over lines (not weighted by quantity), as a double."""
-    p = _col(price)
-    return _money_sum(p).cast("double") / F.count(p)
+    return _settled(F.avg(_col(price)))
 
 
 def unique_customers(customer: str | Column = "customer_id") -> Column:

@@ -58,10 +58,15 @@ def standardize_names(df: DataFrame, mapping: Mapping[str, str] = HEADER_TO_BRON
     return df.withColumnsRenamed({src: dst for dst, src in targets.items() if src != dst})
 
 
+#: Text of a decimal number; Spark's own casts also take Java suffixes, as in 3D.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def _whole_number(c: Column, name: str) -> Column:
     # Through decimal so that text such as '13085.0' is accepted while '1.5' and 'abc'
     # fail instead of being truncated or nulled.
-    d = c.cast("string").try_cast("decimal(38,6)")
+    text = c.cast("string")
+    d = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,18)"))
     bad = c.isNotNull() & (d.isNull() | (d != F.floor(d)))
     return F.when(bad, F.raise_error(F.concat(F.lit(f"{name}: not a whole number: "), c.cast("string")))).otherwise(
         d.cast("long")
@@ -69,7 +74,8 @@ def _whole_number(c: Column, name: str) -> Column:
 
 
 def _number(c: Column, name: str) -> Column:
-    d = c.cast("string").try_cast("double")
+    text = c.cast("string")
+    d = F.when(text.rlike(NUMBER_PATTERN) | text.isin("NaN", "Infinity", "-Infinity"), text.try_cast("double"))
     return F.when(
         c.isNotNull() & d.isNull(),
         F.raise_error(F.concat(F.lit(f"{name}: not a number: "), c.cast("string"))),

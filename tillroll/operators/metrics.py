@@ -101,9 +101,9 @@ def top_customers(silver: DataFrame, n: int = 10) -> DataFrame:
 # The measures as DuckDB SQL, written out once so every grouping below states them the
 # same way: exact decimal sums cast back to double, and the mean over lines.
 _MEASURES_SQL = """
-       CAST(SUM(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS total_sales,
+       SUM(line_total) AS total_sales,
        CAST(SUM(quantity) AS BIGINT) AS total_quantity,
-       CAST(SUM(CAST(price AS DECIMAL(38,6))) AS DOUBLE) / COUNT(price) AS avg_price,
+       AVG(price) AS avg_price,
        COUNT(DISTINCT customer_id) AS unique_customers"""
 
 # One row per invoice date: the daily aggregate as DuckDB SQL over ``invoice_lines``.
@@ -130,17 +130,17 @@ GROUP BY 1, 2
 # Per stock code over all silver lines, as DuckDB SQL.
 PRODUCT_SALES_SQL = f"""
 SELECT stock_code,
-       CAST(SUM(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS total_sales,
+       SUM(line_total) AS total_sales,
        CAST(SUM(quantity) AS BIGINT) AS total_quantity,
        COUNT(*) AS line_count,
-       CAST(SUM(CAST(price AS DECIMAL(38,6))) AS DOUBLE) / COUNT(price) AS avg_price
+       AVG(price) AS avg_price
 FROM ({SILVER_SQL}) GROUP BY 1
 """
 
 # Per known customer over all silver lines, as DuckDB SQL.
 CUSTOMER_SALES_SQL = f"""
 SELECT customer_id,
-       CAST(SUM(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS total_sales,
+       SUM(line_total) AS total_sales,
        CAST(SUM(quantity) AS BIGINT) AS total_quantity,
        COUNT(DISTINCT invoice) AS invoices,
        COUNT(*) AS line_count,

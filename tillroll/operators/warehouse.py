@@ -255,44 +255,6 @@ KEY_CHECKS = (
 )
 
 
-def added_key_report(existing: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
-    """The keys a load would break: duplicates and nulls among new rows, and clashes with existing rows.
-
-    Same columns as :func:`key_report`, but the work follows the new rows: they are
-    grouped on their own, and existing keys are only probed with a semi-join against
-    the (small) set of new keys, so an existing table is scanned by its key column and
-    never shuffled.  Existing rows are taken as already valid; :func:`key_report`
-    checks everything.
-    """
-    parts = []
-    for table, key, nullable in KEY_CHECKS:
-        new_keys = new[table].select(F.col(key).alias("k"))
-        per_key = new_keys.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-        own = per_key.agg(
-            F.coalesce(F.sum(F.when(F.col("k").isNotNull(), F.col("n") - 1)), F.lit(0)).cast("long").alias("own_dups"),
-            F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_keys"),
-        )
-        clashes = (
-            existing[table].select(F.col(key).alias("k")).join(new_keys.where(F.col("k").isNotNull()), "k", "left_semi")
-            .agg(F.count(F.lit(1)).cast("long").alias("clashes"))
-        )
-        both = own.unionByName(clashes.select(F.lit(0).cast("long").alias("own_dups"), F.lit(0).cast("long").alias("null_keys"), "clashes"), allowMissingColumns=True)
-        summary = both.agg(
-            (F.sum("own_dups") + F.coalesce(F.sum("clashes"), F.lit(0))).cast("long").alias("duplicates"),
-            F.sum("null_keys").cast("long").alias("null_keys"),
-        )
-        passed = F.col("duplicates") == 0
-        if not nullable:
-            passed = passed & (F.col("null_keys") == 0)
-        parts.append(
-            summary.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "duplicates", "null_keys", passed.alias("passed"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def describe(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per stored column: table, position, name, Spark SQL type and key flag."""
     spark = next(iter(tables.values())).sparkSession

@@ -114,9 +114,9 @@ SELECT 'Non-positive total_quantity present', COUNT(*) FILTER (WHERE total_quant
 GOLD_NOVEMBER_2023_SQL = f"SELECT * FROM ({GOLD_SQL}) WHERE invoice_date BETWEEN DATE '2023-11-01' AND DATE '2023-11-30'"
 GOLD_WITH_FEED_SQL = f"""
 SELECT CAST(invoice_ts AS DATE) AS invoice_date,
-       CAST(SUM(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS total_sales,
+       SUM(line_total) AS total_sales,
        CAST(SUM(quantity) AS BIGINT) AS total_quantity,
-       CAST(SUM(CAST(price AS DECIMAL(38,6))) AS DOUBLE) / COUNT(price) AS avg_price,
+       AVG(price) AS avg_price,
        COUNT(DISTINCT customer_id) AS unique_customers
 FROM (SELECT * FROM ({cleaning.SILVER_SQL})
       UNION ALL SELECT * EXCLUDE (msg_id, received_at) FROM ({feed.FEED_SILVER_SQL}))
@@ -124,9 +124,9 @@ WHERE invoice_ts IS NOT NULL GROUP BY 1
 """
 FEED_DAILY_SALES_SQL = f"""
 SELECT CAST(invoice_ts AS DATE) AS invoice_date,
-       CAST(SUM(CAST(line_total AS DECIMAL(38,6))) AS DOUBLE) AS total_sales,
+       SUM(line_total) AS total_sales,
        CAST(SUM(quantity) AS BIGINT) AS total_quantity,
-       CAST(SUM(CAST(price AS DECIMAL(38,6))) AS DOUBLE) / COUNT(price) AS avg_price,
+       AVG(price) AS avg_price,
        COUNT(DISTINCT customer_id) AS unique_customers
 FROM ({feed.FEED_SILVER_SQL}) WHERE invoice_ts IS NOT NULL GROUP BY 1
 """

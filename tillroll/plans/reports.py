@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.operators import cleaning, metrics, profiling
+from tillroll.plans import pipeline
+from tillroll.sources import layers
 from tillroll.sources.layers import read_table
 
 
@@ -65,8 +67,10 @@ def customer_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze lines that cleaning drops, each with its first failing test."""
-    return cleaning.rejected_lines(bronze_lines(spark, folder))
+    """Lines that cleaning writes to quarantine beside silver, each with its first failing test."""
+    root = layers.work_root(spark, "cleaning")
+    pipeline.bronze_to_silver(spark, layers.table_path(folder, "invoice_lines"), f"{root}/silver", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def undated_lines(spark: SparkSession, folder: str) -> DataFrame:

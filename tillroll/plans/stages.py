@@ -21,6 +21,7 @@ from __future__ import annotations
 import argparse
 import json
 import os
+import shlex
 import subprocess
 import sys
 from collections.abc import Sequence
@@ -90,7 +91,9 @@ def run_stages(
     A stage is attempted at most ``1 + retries`` times; if it still fails, the run
     stops there and raises, and later stages never start.
     """
-    env = dict(os.environ)
+    # Under spark-submit these name the caller's JVM, which a stage of its own must not join.
+    joined = ("PYSPARK_GATEWAY_PORT", "PYSPARK_GATEWAY_SECRET", "PYSPARK_SUBMIT_ARGS")
+    env = {k: v for k, v in os.environ.items() if k not in joined}
     package_root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     env["PYTHONPATH"] = os.pathsep.join([package_root, env.get("PYTHONPATH", "")]).rstrip(os.pathsep)
     conf_args = []
@@ -119,12 +122,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--config", required=True)
     parser.add_argument("--conf", action="append", default=[], help="Spark setting key=value")
     args = parser.parse_args(argv)
-    for kv in args.conf:
-        key, value = kv.split("=", 1)
-        os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "")
-        os.environ["PYSPARK_SUBMIT_ARGS"] += f" --conf {key}={value}"
-    if "PYSPARK_SUBMIT_ARGS" in os.environ:
-        os.environ["PYSPARK_SUBMIT_ARGS"] += " pyspark-shell"
+    if args.conf:
+        settings = " ".join(f"--conf {shlex.quote(kv)}" for kv in args.conf)
+        os.environ["PYSPARK_SUBMIT_ARGS"] = f"{settings} pyspark-shell"
     run_stage(args.stage, args.config)
     return 0
 

@@ -142,13 +142,12 @@ class WarehouseStore:
                     rows = rows.sortWithinPartitions("invoice_date")
                 rows.write.mode("errorifexists").parquet(f"{staging}/{table}")
                 staged[table] = self.spark.read.schema(schemas.WAREHOUSE[table]).parquet(f"{staging}/{table}")
-            self.check(staged, validated=self._last_validated() == before)
+            self.check(staged)
             inserted = {t: staged[t].count() if t in publish else 0 for t in TABLE_ORDER}
             for table in TABLE_ORDER:
                 if inserted[table]:
                     self._log_inserts(table, staged[table], batch_id)
                     staged[table].write.mode("append").parquet(self.path(table))
-            self._mark_validated({t: before[t] + inserted[t] for t in TABLE_ORDER})
         finally:
             if layers.exists(self.spark, staging):
                 remove_own_folder(self.spark, staging)
@@ -159,36 +158,12 @@ class WarehouseStore:
             rows, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint"
         )
 
-    def _last_validated(self) -> dict[str, int] | None:
-        """Row counts recorded by this store's latest validated load, if any."""
-        path = f"{self.location}/_validated"
-        if not layers.exists(self.spark, path):
-            return None
-        latest = (
-            self.spark.read.schema("at timestamp, dim_customer bigint, dim_date bigint, sales_fact bigint")
-            .json(path)
-            .orderBy(F.col("at").desc())
-            .first()
-        )
-        return None if latest is None else {t: latest[t] for t in TABLE_ORDER}
-
-    def _mark_validated(self, counts: Mapping[str, int]) -> None:
-        # One small record per load, appended: earlier records are never rewritten.
-        (
-            self.spark.createDataFrame([tuple(counts[t] for t in TABLE_ORDER)], "dim_customer bigint, dim_date bigint, sales_fact bigint")
-            .select(F.current_timestamp().alias("at"), *TABLE_ORDER)
-            .coalesce(1)
-            .write.mode("append")
-            .json(f"{self.location}/_validated")
-        )
-
     def _log_inserts(self, table: str, rows: DataFrame, batch_id: str) -> None:
-        # Which batch inserted which key; rewritten whole for a replayed batch.
+        # Which batch inserted which key. A batch run again adds the keys it finds new.
         key = schemas.WAREHOUSE_KEYS[table]
         (
             rows.select(key, F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(f"{self.location}/_inserts/{table}")
         )
@@ -201,31 +176,24 @@ class WarehouseStore:
         schema = f"`{key}` {field.dataType.simpleString()}, batch_id string"
         if not layers.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        # A load stopped between this log and its table logs the same keys again.
+        return self.spark.read.schema(schema).parquet(path).distinct()
 
     def combined(self, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Existing plus staged rows of each table."""
         current = self.tables()
         return {t: current[t].unionByName(staged[t]) for t in TABLE_ORDER}
 
-    def check(self, staged: Mapping[str, DataFrame], validated: bool = False) -> None:
+    def check(self, staged: Mapping[str, DataFrame]) -> None:
         """Gate a load: keys over existing plus staged rows, and the dates of the staged facts.
 
-        Every key must stay unique (and non-null, except the date dimension's date)
-        over existing plus staged rows.  When this store validated the tables at its
-        last load and their row counts are unchanged since (``validated``), the
-        existing rows are known good and only what the load adds is checked: staged
-        keys among themselves and probed against existing keys, without shuffling the
-        existing tables.  Otherwise every key is grouped.  Every staged fact must find
-        its date among existing plus staged dates; an orphan fact already in the
-        warehouse (reported by ``check_fact_dates``) does not block a load that neither
-        causes nor touches it.
+        Every key must stay unique (and non-null, except the date dimension's date).  Every
+        staged fact must find its date among existing plus staged dates; an orphan fact
+        already in the warehouse (reported by ``check_fact_dates``) does not block a load
+        that neither causes nor touches it.
         """
         both = self.combined(staged)
-        if validated:
-            keys = warehouse.added_key_report(self.tables(), staged).collect()
-        else:
-            keys = warehouse.key_report(both).collect()
+        keys = warehouse.key_report(both).collect()
         refs = check_fact_dates({"sales_fact": staged["sales_fact"], "dim_date": both["dim_date"]}).collect()[0]
         failed = [f"{r['table_name']}.{r['key_column']}" for r in keys if not r["passed"]]
         if not refs["passed"]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.cleaning import HEADER_TO_BRONZE
+from tillroll.operators.cleaning import HEADER_TO_BRONZE, NUMBER_PATTERN
 from tillroll.sources import layers, xlsx
 
 # The decoder is shipped to the Python workers by value: executors need only the
@@ -115,9 +115,13 @@ def text_lines(rows: DataFrame) -> DataFrame:
     )
 
 
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
 def _whole(text: Column) -> Column:
-    d = text.try_cast("decimal(38,6)")
-    return F.when(d.isNotNull() & (d == F.floor(d)), d.cast("long"))
+    d = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,18)"))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def type_errors(rows: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def type_errors(rows: DataFrame) -> DataFrame:
     h = headers(rows).where(F.col("bronze_name").isin(*WHOLE_COLUMNS, *NUMBER_COLUMNS))
     typed = cells.join(h.select("path", "column_number", "bronze_name"), ["path", "column_number"])
     bad = F.when(F.col("bronze_name").isin(*WHOLE_COLUMNS), _whole(F.col("value")).isNull()).otherwise(
-        F.col("value").try_cast("double").isNull()
+        _number(F.col("value")).isNull()
     )
     return typed.where(bad).select("path", "row_number", "column_number", "bronze_name", "value")
 
@@ -147,7 +151,7 @@ def to_bronze(rows: DataFrame) -> DataFrame:
         if f.name in WHOLE_COLUMNS:
             out.append(_fail_unless(_whole(c), c, f.name).alias(f.name))
         elif f.name in NUMBER_COLUMNS:
-            out.append(_fail_unless(c.try_cast("double"), c, f.name).alias(f.name))
+            out.append(_fail_unless(_number(c), c, f.name).alias(f.name))
         else:
             out.append(c.alias(f.name))
     return t.select(*out)
