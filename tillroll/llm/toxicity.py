@@ -24,7 +24,7 @@ from tillroll.llm.tables import text_of
 from tillroll.sources.layers import read_table
 
 #: Labelled documents of each class that the machine is fitted on, at most.
-TRAINING_DOCUMENTS = 1200
+TRAINING_DOCUMENTS = 800
 LANDMARKS = 96
 #: Letters of a word compared at once, its beginning mark included; longer words slide through.
 SPAN = 8
