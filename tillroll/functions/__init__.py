@@ -1,31 +1 @@
 """Column expressions shared by the operators."""
-
-from tillroll.functions.columns import (
-    avg_price,
-    finite,
-    invoice_day,
-    invoice_timestamp,
-    is_valid_line,
-    line_total,
-    month_start,
-    reject_reason,
-    surrogate_key,
-    total_quantity,
-    total_sales,
-    unique_customers,
-)
-
-__all__ = [
-    "avg_price",
-    "finite",
-    "invoice_day",
-    "invoice_timestamp",
-    "is_valid_line",
-    "line_total",
-    "month_start",
-    "reject_reason",
-    "surrogate_key",
-    "total_quantity",
-    "total_sales",
-    "unique_customers",
-]
