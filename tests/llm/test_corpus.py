@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tillroll.llm import bpe_transducer, domain_scores, exact_dedup, line_dedup, near_dedup, packing, page_archive, quality, toxicity, training_order
 from tillroll.llm.tables import saved
+from tillroll.llm.word_ids import WordEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, row_id string, ids int"
 
@@ -174,6 +175,18 @@ def test_page_archive(spark):
     assert spark.read.parquet(f"{path}/payloads").count() == 3
 
 
+def test_words_encode_as_the_public_tokenizer_does():
+    """Made-up words of all kinds of letters, digits and signs."""
+    definition, rng = packing.word_tokenizer(), random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz" * 4 + "ABC0123456789'!.-_<|>\x01\x1f" + "".join(map(chr, range(0xA1, 0x250))) + "Σσ\u0301中"
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(5000)] + ["<|endoftext|>", "a</w>", "we'll", "x" * 5000]
+    public = Tokenizer.from_str(definition)
+    public.encode_special_tokens = True
+    encoder = WordEncoder(definition, "<u4")
+    for word, expected in zip(words, public.encode_batch(words, add_special_tokens=False), strict=True):
+        assert np.frombuffer(encoder.encode(word.encode()), "<u4").tolist() == expected.ids, word
+
+
 def test_packing(docs, rows, nothing):
     plain = Tokenizer.from_str(packing.word_tokenizer())
     want = collections.Counter()
