@@ -152,3 +152,17 @@ def test_month_coverage(spark):
 
     rows = [tuple(r) for r in quality.gold_month_coverage(_gold(spark, GOLDEN_GOLD)).collect()]
     assert rows == [(dt.date(2010, 1, 1), 3, dt.date(2010, 1, 4), dt.date(2010, 1, 6), 31, 28)]
+
+
+def test_sample_reports_days_without_a_drawn_line(spark):
+    lines = [("1", "A", None, 1, f"2023-01-{d:02}", 2.0, d, "Ireland") for d in range(1, 29)]
+    rows = approx.sampled_daily_sales(cleaning.clean(bronze(spark, lines)), fraction=0.1).collect()
+    missed = [r for r in rows if r["sampled_lines"] == 0]
+    assert len(rows) == 28 and missed
+    assert all((r["est_total_sales"], r["est_total_quantity"], r["est_avg_price"], r["sampled_unique_customers"]) == (0, 0, None, 0) for r in missed)
+
+
+def test_forecast_ignores_a_stray_old_date(spark):
+    days = [(dt.date(2023, 5, 1) + dt.timedelta(days=k), 100.0, 10, 1.0, 1) for k in range(14)]
+    gold = spark.createDataFrame([(dt.date(1900, 1, 1), 5.0, 1, 1.0, 1), *days], schemas.GOLD)
+    assert {r["total_sales_forecast"] for r in forecast.daily_sales_forecast(gold).collect()} == {100.0}

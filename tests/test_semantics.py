@@ -315,3 +315,13 @@ def test_outside_append_forces_the_full_key_check(spark, silver, tmp_path):
     with pytest.raises(LoadCheckError, match="dim_customer.customer_id"):
         store.load(silver, metrics.daily_sales(silver), "b2")
     assert store.counts() == {"dim_customer": 5, "dim_date": 3, "sales_fact": 3}
+
+
+def test_a_month_of_silver_is_read_from_its_own_folder(spark, silver, tmp_path):
+    path = str(tmp_path / "silver")
+    layers.write_silver_by_month(silver, path)
+    stored = layers.read_silver_by_month(spark, path)
+    month = stored.where("month = '2010-01'")
+    assert "PartitionFilters: [isnotnull(month" in month._jdf.queryExecution().toString().replace("#", "").replace("\n", " ")
+    assert month.count() == SILVER_COUNT - len(UNDATED)
+    assert {r["invoice"] for r in stored.where("month is null").collect()} == UNDATED

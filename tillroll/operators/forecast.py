@@ -38,23 +38,29 @@ def daily_sales_forecast(gold: DataFrame, horizon: int = 14, weeks: int = 8) ->
     """
     spark = gold.sparkSession
     g = gold.where(F.col("invoice_date").isNotNull()).select("invoice_date", "total_sales", "total_quantity")
-    first, last = g.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    last = g.agg(F.max("invoice_date")).first()[0]
     if last is None:
         return spark.createDataFrame([], _SCHEMA)
     span = 7 * weeks
-    # Weeks of history behind the weekday means; a day without a gold row inside them
-    # is a day without sales and counts as zero.
-    covered_weeks = min(weeks, ((last - first).days + 1 + 6) // 7)
     recent_start = last - dt.timedelta(days=span)
     ly_last = _shift_year(last, -1)
+    ly_start = ly_last - dt.timedelta(days=span)
     d = F.col("invoice_date")
+    recent, before = d > F.lit(recent_start), (d > F.lit(ly_start)) & (d <= F.lit(ly_last))
+    ahead = (d > F.lit(ly_last)) & (d <= F.lit(ly_last + dt.timedelta(days=horizon)))
+    # How far history reaches is read in and just before each window, so that a stray old
+    # date, such as a placeholder, doesn't pass for history.
     level = g.agg(
-        F.sum(F.when((d > F.lit(ly_last - dt.timedelta(days=span))) & (d <= F.lit(ly_last)), F.col("total_sales"))).alias("before"),
-        F.sum(F.when((d > F.lit(ly_last)) & (d <= F.lit(ly_last + dt.timedelta(days=horizon))), F.col("total_sales"))).alias("ahead"),
+        F.min(F.when(recent, d)).alias("first_recent"),
+        F.count_if(d.between(F.lit(ly_start - dt.timedelta(days=6)), F.lit(ly_start + dt.timedelta(days=1)))).alias("week_before"),
+        F.sum(F.when(before, F.col("total_sales"))).alias("before"),
+        F.sum(F.when(ahead, F.col("total_sales"))).alias("ahead"),
     ).first()
+    # Weeks of history behind the weekday means; a day without a gold row inside them
+    # is a day without sales and counts as zero.
+    covered_weeks = ((last - level["first_recent"]).days + 7) // 7
     factor = 1.0
-    full_year_ago = first <= ly_last - dt.timedelta(days=span - 1)
-    if full_year_ago and level["before"] and level["ahead"] and level["before"] > 0:
+    if level["week_before"] and level["before"] and level["ahead"] and level["before"] > 0:
         factor = (level["ahead"] / horizon) / (level["before"] / span)
     by_weekday = (
         g.where(d > F.lit(recent_start))

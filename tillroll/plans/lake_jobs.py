@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.functions import columns as C
 from tillroll.operators import cleaning, feed, metrics
 from tillroll.plans import pipeline
@@ -68,16 +69,19 @@ def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     Touched days are the invoice dates of feed lines with a readable time.  Each is
     recomputed from the lines of both sources (the exact distinct-customer count cannot
     be merged from daily rows) and its folder replaced; other folders are not touched.
+    Silver lies in one folder per month, and only the touched months are read again.
     """
-    p = _write_gold(spark, folder)
-    feed_lines = feed.feed_silver(layers.read_table(spark, folder, "invoice_feed")).select(
-        *layers.read_silver(spark, p.silver).columns
-    )
+    p = _paths(spark, folder)
+    layers.write_silver_by_month(cleaning.clean(layers.read_bronze(spark, p.bronze)), p.silver)
+    history = layers.read_silver_by_month(spark, p.silver)
+    layers.write_gold(metrics.daily_sales(history), p.gold)
+    feed_lines = feed.feed_silver(layers.read_table(spark, folder, "invoice_feed")).select(*schemas.SILVER.fieldNames())
     feed_path = f"{p.root}/feed_silver"
     feed_lines.write.mode("overwrite").parquet(feed_path)
     arrived = layers.read_silver(spark, feed_path)
     touched = arrived.where(F.col("invoice_ts").isNotNull()).select(C.invoice_day().alias("_day")).distinct()
-    lines = layers.read_silver(spark, p.silver).unionByName(arrived)
+    months = [r[0] for r in touched.select(F.date_format("_day", "yyyy-MM")).distinct().collect()]  # one value a month
+    lines = history.where(F.col("month").isin(months)).drop("month").unionByName(arrived)
     affected = lines.join(touched, C.invoice_day() == F.col("_day"), "left_semi")
     layers.merge_gold_days(metrics.daily_sales(affected), p.gold)
     return layers.read_gold(spark, p.gold)
@@ -98,9 +102,6 @@ def feed_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.daily_sales(feed_to_silver(spark, folder))
 
 
-
-
-
 # The same results as DuckDB SQL over the input tables, for the tests.
 SILVER_SQL = cleaning.SILVER_SQL
 GOLD_SQL = metrics.DAILY_SALES_SQL

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import cleaning, metrics, profiling
+from tillroll.operators import cleaning, customers, metrics, profiling
 from tillroll.plans import pipeline
 from tillroll.sources import layers
 from tillroll.sources.layers import read_table
@@ -61,6 +61,16 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.top_customers(silver_lines(spark, folder))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer retention: who buys again in the months after their first purchase."""
+    return customers.customer_cohorts(silver_lines(spark, folder))
+
+
+def returned_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns matched to the purchases they undo, to correct revenue on the day of sale."""
+    return customers.returned_purchases(bronze_lines(spark, folder))
+
+
 def customer_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (customer, country) pairs among valid lines: the customer dimension's source."""
     return cleaning.customer_countries(silver_lines(spark, folder))

@@ -438,8 +438,8 @@ def staged_etl_run(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_backfill_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the warehouse month by month ('YYYY-MM' batches, then 'undated'); who inserted each customer.
 
-    Silver is written once and read back, so every monthly load scans files rather
-    than recomputing the cleaning.  The month list (one value per calendar month) is
+    Silver is written once, by month, so every monthly load reads its own month's folder
+    only.  The month list (one value per calendar month) is
     the only thing collected; each load sees the warehouse the previous one left.
     """
     from pyspark.sql import functions as F
@@ -447,14 +447,13 @@ def monthly_backfill_load(spark: SparkSession, folder: str) -> DataFrame:
     root = run_root(spark, "backfill")
     store = fresh_store(spark, folder, root)
     silver_path = f"{root}/silver"
-    layers.write_silver(silver_lines(spark, folder), silver_path)
-    silver = layers.read_silver(spark, silver_path)
-    month = F.date_format("invoice_ts", "yyyy-MM")
-    months = [r[0] for r in silver.where(F.col("invoice_ts").isNotNull()).select(month).distinct().orderBy(1).collect()]
+    layers.write_silver_by_month(silver_lines(spark, folder), silver_path)
+    silver = layers.read_silver_by_month(spark, silver_path)
+    months = [r[0] for r in silver.where("month is not null").select("month").distinct().orderBy("month").collect()]
     for m in months:
-        batch = silver.where(month == F.lit(m))
+        batch = silver.where(F.col("month") == m)
         store.load(batch, metrics.daily_sales(batch), m, report=False)
-    undated = silver.where(F.col("invoice_ts").isNull())
+    undated = silver.where("month is null")
     store.load(undated, metrics.daily_sales(undated), "undated", report=False)
     inserted = store.inserted_by("dim_customer")
     return store.read("dim_customer").join(inserted, "customer_id", "left").select(

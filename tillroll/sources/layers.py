@@ -94,9 +94,18 @@ def write_silver(df: DataFrame, path: str) -> None:
     _write_replacing(df.select(*schemas.SILVER.fieldNames()), path)
 
 
-# Gold holds at most one row per calendar day, so more writer tasks than this only
-# schedules empty ones.
-GOLD_WRITE_TASKS = 256
+def write_silver_by_month(df: DataFrame, path: str) -> None:
+    """Replace silver, one folder per calendar month (``YYYY-MM``); undated lines have their own.
+
+    The rebalance gathers a month's lines into few files and splits large months.
+    """
+    lines = df.select(*schemas.SILVER.fieldNames(), F.date_format("invoice_ts", "yyyy-MM").alias("month"))
+    lines.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
+
+
+def read_silver_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Silver and its ``month``, null for undated lines; a filter on it opens only those folders."""
+    return spark.read.schema(T.StructType([*schemas.SILVER.fields, T.StructField("month", T.StringType())])).parquet(path)
 
 
 def _gold_partitions(df: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def _gold_partitions(df: DataFrame) -> DataFrame:
     # partitioning on a hash of the date is not taken for the same partitioning, so
     # the write keeps this explicit number of tasks.  (A range repartition would also
     # work but samples its input in an extra pass over the whole upstream plan.)
-    tasks = max(1, min(df.sparkSession.sparkContext.defaultParallelism, GOLD_WRITE_TASKS))
+    tasks = max(1, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(tasks, F.xxhash64("invoice_date"))
 
 
@@ -191,10 +200,12 @@ __all__ = [
     "read_gold",
     "read_layer",
     "read_silver",
+    "read_silver_by_month",
     "read_table",
     "table_path",
     "work_root",
     "write_bronze",
     "write_gold",
     "write_silver",
+    "write_silver_by_month",
 ]
