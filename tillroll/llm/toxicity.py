@@ -24,7 +24,7 @@ from tillroll.llm.tables import text_of
 from tillroll.sources.layers import read_table
 
 #: Labelled documents of each class that the machine is fitted on, at most.
-TRAINING_DOCUMENTS = 800
+TRAINING_DOCUMENTS = 1200
 LANDMARKS = 96
 #: Letters of a word compared at once, its beginning mark included; longer words slide through.
 SPAN = 8
@@ -97,10 +97,11 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
     return w
 
 
-def train(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float, float]:
+def train(texts: list[str], toxic: list[int], share: float = 0.5) -> tuple[np.ndarray, float, float]:
     """Weights per subsequence and the slope and offset that turn a text's largest into a probability.
 
-    With one class only, every score is 0 (nothing toxic) or 1.
+    ``share`` is how much of the corpus is toxic: the sample holds both classes alike, and a
+    probability that ignored this would flag too many clean texts. With one class only, every score is 0 (nothing toxic) or 1.
     """
     if len(set(toxic)) < 2:
         return np.zeros(LETTERS**3, np.float32), 0.0, 40.0 if toxic and toxic[0] else -40.0
@@ -112,10 +113,11 @@ def train(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float, float]
     aside = [i for i, p in enumerate(part) if not p] if 0 in part else range(len(texts))
     best, y = np.array([_largest(texts[i], table) for i in aside]) + bias, np.array([toxic[i] for i in aside])
     slope, offset = 4.0, 0.0
-    for _ in range(200):  # logistic fit, classes weighing the same as in the sample
+    weight = np.where(y > 0, share / max(1e-9, y.mean()), (1 - share) / max(1e-9, 1 - y.mean()))
+    for _ in range(200):  # logistic fit, classes weighing as in the corpus
         p = 1 / (1 + np.exp(-np.clip(slope * best + offset, -30, 30)))
-        g = np.array([((p - y) * best).mean() + 1e-3 * slope, (p - y).mean()])
-        v = p * (1 - p) + 1e-6
+        g = np.array([(weight * (p - y) * best).mean() + 1e-3 * slope, (weight * (p - y)).mean()])
+        v = weight * p * (1 - p) + 1e-6
         h = np.array([[(v * best * best).mean() + 1e-3, (v * best).mean()], [(v * best).mean(), v.mean()]])
         slope, offset = np.array([slope, offset]) - np.clip(np.linalg.solve(h, g), -1, 1)
     return table, float(slope), float(offset + slope * bias)
@@ -222,11 +224,15 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float]:
     """The model from up to :data:`TRAINING_DOCUMENTS` labelled documents of each class."""
     marked = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    # Only labels of documents that are here, so that earlier filters don't shrink the sample.
+    marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
+    counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}  # two rows
     sample = [marked.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for k in (0, 1)]
     chosen = F.broadcast(sample[0].union(sample[1]))  # at most two short rows per training document
     rows = docs.select("doc_id", text_of("text").alias("text")).join(chosen, "doc_id").select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"], r["text"]))
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows])
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
+    return train([r["text"] for r in rows], [r["toxic"] for r in rows], share)
 
 
 def scored(docs: DataFrame, model: tuple[np.ndarray, float, float]) -> DataFrame:
