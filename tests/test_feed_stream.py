@@ -42,7 +42,7 @@ def test_stream_outputs(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(spark, landing)
     existing = spark.createDataFrame([(1, "Ireland")], schemas.DIM_CUSTOMER)
-    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out")), existing)
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out"), landing), existing)
     fs.run_to_end(job, fs.read_feed_stream(spark, landing))
 
     messages = {r.msg_id: (r.delivery_id, r.received_at) for r in job.read("messages").collect()}
@@ -63,10 +63,16 @@ def test_stream_outputs(spark, tmp_path):
     assert layers.exists(spark, job.paths.checkpoint)
 
 
+def test_state_holds_no_line_text(spark):
+    kept = fs.first_arrivals(spark.createDataFrame([], schemas.FEED))
+    assert kept.columns == ["msg_id", "first", "_first_batch", "_last_batch"]
+    assert kept.schema["first"].dataType.fieldNames() == ["received_at", "delivery_id"]
+
+
 def test_restart_lands_nothing_twice(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(spark, landing)
-    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out")))
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out"), landing))
     fs.run_to_end(job, fs.read_feed_stream(spark, landing))
     first = sorted(tuple(r) for r in job.read("messages").collect())
     # A restart over the same files finds nothing new in the checkpoint.
@@ -90,7 +96,7 @@ LATER = [
 
 def test_later_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
     landing = str(tmp_path / "landing")
-    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out")))
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out"), landing))
     spark.createDataFrame(EARLY, schemas.FEED).coalesce(1).write.mode("append").parquet(landing)
     fs.run_to_end(job, fs.read_feed_stream(spark, landing))
     gold_dir = tmp_path / "out" / "gold"

@@ -8,7 +8,8 @@ stream with a declared schema.  Each micro-batch is handled by ``foreachBatch``:
   and the timestamps of the first and latest micro-batch that saw it.  In update mode
   a batch emits only the messages it touched, and a message is new exactly when its
   first and latest batch are this one, so a redelivery in a later batch adds nothing.
-  The per-batch cost follows the batch, not the landed history.
+  The state holds ids and times only; the lines themselves are read from the landed
+  files, limited to the ``delivery_id`` range of the batch's new messages.
 * **Rejected lines.**  Messages whose line fails cleaning go to a quarantine table
   with their first failing reason.
 * **Daily gold.**  Valid lines with a readable time count if their first delivery
@@ -54,9 +55,10 @@ STREAM_TABLES = ("messages", "rejected", "lines", "late", "gold", "new_customers
 
 @dataclass(frozen=True)
 class FeedStreamPaths:
-    """Folders of one feed stream: its checkpoint and every table it maintains."""
+    """Folders of one feed stream: its checkpoint and every table it maintains, and the landed files."""
 
     root: str
+    landing: str
 
     @property
     def checkpoint(self) -> str:
@@ -91,7 +93,8 @@ def on_time(received_at: str = "received_at", ts: str = "invoice_ts", days: int
     return F.col(received_at) < deadline
 
 
-_MESSAGE_SCHEMA = "msg_id string, delivery_id bigint, received_at timestamp_ntz, " + ", ".join(
+_ARRIVAL_SCHEMA = "msg_id string, delivery_id bigint, received_at timestamp_ntz"
+_MESSAGE_SCHEMA = _ARRIVAL_SCHEMA + ", " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in schemas.BRONZE.fields
 )
 _LINE_SCHEMA = (
@@ -113,7 +116,8 @@ class FeedStreamJob:
         """Handle one micro-batch of :func:`first_arrivals` rows."""
         spark, p = self.spark, self.paths
         fresh = arrivals.where(F.col("_first_batch") == F.col("_last_batch")).select("msg_id", "first.*")
-        _write_epoch(fresh.select(*_MESSAGE_SCHEMA_COLUMNS), p.table("messages"), epoch)
+        _write_epoch(fresh, p.table("arrivals"), epoch)
+        _write_epoch(self._delivered_lines(epoch), p.table("messages"), epoch)
         # The landed batch is read back from its own partition: later steps reuse it
         # without recomputing, and it survives the loss of any executor.
         new = (
@@ -145,6 +149,29 @@ class FeedStreamJob:
         )
         self._upsert_gold(epoch)
 
+    def _delivered_lines(self, epoch: int) -> DataFrame:
+        """The lines of this batch's new messages, from the landed files.
+
+        The range of their delivery ids reaches the Parquet scan, and as ids grow with
+        arrival, files and row groups of earlier batches are skipped.
+        """
+        keys = ["msg_id", "delivery_id", "received_at"]
+        new = (
+            self.spark.read.schema(_ARRIVAL_SCHEMA + ", epoch bigint")
+            .parquet(self.paths.table("arrivals"))
+            .where(F.col("epoch") == epoch)
+            .alias("new")
+        )
+        lo, hi = new.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        landed = self.spark.read.schema(schemas.FEED).parquet(self.paths.landing)
+        landed = landed.where(F.col("delivery_id").between(lo, hi)).alias("landed")
+        same = F.col("landed.delivery_id") == F.col("new.delivery_id")
+        for k in ("msg_id", "received_at"):
+            same &= F.col(f"landed.{k}").eqNullSafe(F.col(f"new.{k}"))
+        # A delivery stored twice still gives one line.
+        lines = landed.join(new, same, "left_semi").groupBy(*keys).agg(F.min(F.struct(*schemas.BRONZE_COLUMNS)).alias("line"))
+        return lines.select(*keys, "line.*")
+
     def _counted_lines(self) -> DataFrame:
         return self.spark.read.schema(_LINE_SCHEMA + ", month date, epoch bigint").parquet(self.paths.table("lines"))
 
@@ -232,9 +259,6 @@ class FeedStreamJob:
         return self.spark.read.schema(schema[name]).parquet(self.paths.table(name)).drop("epoch")
 
 
-_MESSAGE_SCHEMA_COLUMNS = [c.split(" ")[0] for c in _MESSAGE_SCHEMA.split(", ")]
-
-
 def _batch_time(batch_time) -> Column:
     if batch_time is None:
         return F.current_timestamp()
@@ -244,14 +268,14 @@ def _batch_time(batch_time) -> Column:
 
 
 def first_arrivals(feed: DataFrame, batch_time=None) -> DataFrame:
-    """Per message: its first delivery and the first and latest batch that saw it.
+    """Per message: its first delivery's time and id and the first and latest batch that saw it.
 
     On a stream (update mode) the state store carries these per message across
     micro-batches; ``current_timestamp()`` is the micro-batch's own timestamp, fixed
     for the batch and restored when a batch is replayed.  ``batch_time`` replaces it
     for a static DataFrame (a value, or a column holding each row's batch time).
     """
-    delivery = F.struct("received_at", "delivery_id", *schemas.BRONZE_COLUMNS)
+    delivery = F.struct("received_at", "delivery_id")
     # The batch time is projected first: an aggregate may not take it as an argument.
     stamped = feed.withColumn("_batch", _batch_time(batch_time))
     return stamped.groupBy("msg_id").agg(
