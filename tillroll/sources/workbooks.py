@@ -2,8 +2,9 @@
 
 The binary files (``path``, ``content``, as Spark's ``binaryFile`` source lists them)
 are decoded in parallel, one workbook per task slot, into one record per sheet row:
-``(path, sheet_name, sheet_position, row_number, cells)`` with ``cells`` a map from
-column number to cell text.  Header mapping, typing and validation are Spark
+``(path, sheet_name, sheet_position, row_number, cells, header)`` with ``cells`` a map from
+column number to cell text and ``header`` that of the first row, on first-sheet data rows.
+Each workbook is so decoded once, with nothing saved or joined.  Header mapping, typing and validation are Spark
 expressions over those records.
 
 Cell text follows one convention: strings exactly as stored, numbers as their shortest
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.cleaning import HEADER_TO_BRONZE, NUMBER_PATTERN
-from tillroll.sources import layers, xlsx
+from tillroll.sources import xlsx
 
 # The decoder is shipped to the Python workers by value: executors need only the
 # standard library, numpy and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
-ROW_SCHEMA = "path string, sheet_name string, sheet_position int, row_number int, cells map<int,string>"
+ROW_SCHEMA = "path string, sheet_name string, sheet_position int, row_number int, cells map<int,string>, header map<int,string>"
 WHOLE_COLUMNS = ("quantity", "customer_id")
 NUMBER_COLUMNS = ("price",)
 
@@ -84,28 +85,26 @@ def headers(rows: DataFrame) -> DataFrame:
     )
 
 
-def header_maps(rows: DataFrame) -> DataFrame:
-    """Per workbook, a map from bronze column to its column number.
+def _column_numbers(header: Column) -> Column:
+    """A map from bronze column to its column number, of a row's header.
 
     Two headers meaning the same column (for example ``Price`` and ``UnitPrice``) make
     the map constructor fail the job, rather than one of them being picked silently.
     """
-    h = headers(rows).where(F.col("bronze_name").isNotNull())
-    return h.groupBy("path").agg(
-        F.map_from_entries(F.collect_list(F.struct("bronze_name", "column_number"))).alias("columns")
+    named = F.transform(
+        F.map_entries(header), lambda h: F.struct(_bronze_name(_trim(h["value"])).alias("name"), h["key"].alias("number"))
     )
+    return F.map_from_entries(F.filter(named, lambda h: h["name"].isNotNull()))
 
 
 def text_lines(rows: DataFrame) -> DataFrame:
     """First-sheet data rows (row 2 on) as the eight bronze columns, still as text.
 
     Each row with at least one stored cell gives one line, so a trailing total row is
-    kept; absent cells and absent columns are null.  The header maps (one small row per
-    workbook) are joined on the path, which Spark broadcasts when their size allows.
+    kept; absent cells and absent columns are null.
     """
     data = rows.where((F.col("sheet_position") == 1) & (F.col("row_number") > 1))
-    joined = data.join(header_maps(rows), "path", "left")
-    return joined.select(
+    return data.withColumn("columns", _column_numbers(F.col("header"))).select(
         "path",
         "row_number",
         *[
@@ -126,13 +125,12 @@ def _whole(text: Column) -> Column:
 
 def type_errors(rows: DataFrame) -> DataFrame:
     """First-sheet data cells under quantity, customer id or price that cannot be typed."""
-    cells = sheet_cells(rows.where((F.col("sheet_position") == 1) & (F.col("row_number") > 1)))
-    h = headers(rows).where(F.col("bronze_name").isin(*WHOLE_COLUMNS, *NUMBER_COLUMNS))
-    typed = cells.join(h.select("path", "column_number", "bronze_name"), ["path", "column_number"])
-    bad = F.when(F.col("bronze_name").isin(*WHOLE_COLUMNS), _whole(F.col("value")).isNull()).otherwise(
-        _number(F.col("value")).isNull()
-    )
-    return typed.where(bad).select("path", "row_number", "column_number", "bronze_name", "value")
+    data = rows.where((F.col("sheet_position") == 1) & (F.col("row_number") > 1))
+    cells = data.select("path", "row_number", "header", F.explode("cells").alias("column_number", "value"))
+    named = cells.withColumn("bronze_name", _bronze_name(_trim(F.try_element_at("header", "column_number"))))
+    whole, value = F.col("bronze_name").isin(*WHOLE_COLUMNS), F.col("value")
+    bad = (whole & _whole(value).isNull()) | (F.col("bronze_name").isin(*NUMBER_COLUMNS) & _number(value).isNull())
+    return named.where(bad).select("path", "row_number", "column_number", "bronze_name", "value")
 
 
 def _fail_unless(typed: Column, text: Column, name: str) -> Column:
@@ -165,5 +163,4 @@ def ingest_workbooks(spark: SparkSession, path: str, all_sheets: bool = False) -
     rows = sheet_rows(read_workbook_files(spark, path), all_sheets=all_sheets, partitions=0)
     if all_sheets:
         return sheet_cells(rows)
-    # Header maps and data rows both come from the decoded rows: decode each file once.
-    return to_bronze(layers.checkpointed(rows))
+    return to_bronze(rows)

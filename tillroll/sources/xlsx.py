@@ -169,7 +169,8 @@ class Workbook:
                 yield row_number, cols, values
 
 
-# Arrow schema of the decoded rows: one record per stored sheet row.
+# Arrow schema of the decoded rows: one record per stored sheet row.  Data rows of first
+# sheets also carry the cells of row 1, their header.
 ROW_ARROW_SCHEMA = pa.schema(
     [
         ("path", pa.string()),
@@ -177,6 +178,7 @@ ROW_ARROW_SCHEMA = pa.schema(
         ("sheet_position", pa.int32()),
         ("row_number", pa.int32()),
         ("cells", pa.map_(pa.int32(), pa.string())),
+        ("header", pa.map_(pa.int32(), pa.string())),
     ]
 )
 
@@ -196,12 +198,16 @@ def decode_batches(all_sheets: bool, batch_rows: int = 8192):
                 last = len(book.sheets) if all_sheets else min(1, len(book.sheets))
                 for pos in range(1, last + 1):
                     out = {k: [] for k in names}
+                    header = None
                     for row_number, cols, values in book.rows(pos):
                         out["path"].append(path)
                         out["sheet_name"].append(book.sheets[pos - 1][0])
                         out["sheet_position"].append(pos)
                         out["row_number"].append(row_number)
                         out["cells"].append(list(zip(cols, values)))
+                        out["header"].append(header)
+                        if pos == 1 and row_number == 1:
+                            header = out["cells"][-1]
                         if len(out["path"]) >= batch_rows:
                             yield pa.RecordBatch.from_pydict(out, schema=ROW_ARROW_SCHEMA)
                             out = {k: [] for k in names}
