@@ -11,5 +11,10 @@ def test_insert_is_guarded_by_key():
     )
 
 
+def test_staging_takes_the_types_of_its_target():
+    sql = jdbc.create_staging_sql("dim_date", "stg_dim_date_x", ["date_id", "invoice_date"])
+    assert sql == "CREATE TABLE stg_dim_date_x AS SELECT date_id, invoice_date FROM dim_date WHERE 1 = 0"
+
+
 def test_tables_in_load_order():
     assert jdbc.TABLE_ORDER == ("dim_customer", "dim_date", "sales_fact")

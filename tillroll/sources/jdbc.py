@@ -1,7 +1,8 @@
 """Publish a warehouse load to a relational database in one transaction.
 
 Spark's JDBC writer commits each partition on its own, so the new rows are first
-written in parallel to staging tables of this run, then moved into the target tables
+written in parallel to staging tables of this run, made with the target tables' own
+column types, then moved into the target tables
 by ``INSERT ... SELECT ... WHERE NOT EXISTS`` statements that run in a single
 transaction on one connection: either all three tables change, or none does.  The
 ``NOT EXISTS`` guard keeps the statements insert-only and makes a replay harmless.
@@ -23,6 +24,18 @@ from tillroll import schemas
 
 TABLE_ORDER = ("dim_customer", "dim_date", "sales_fact")
 
+# Column whose range splits the reading of each table.
+SPLIT_COLUMNS = {"dim_customer": "customer_id", "dim_date": "invoice_date", "sales_fact": "invoice_date"}
+
+# Key columns may have a database's own UUID type; this lets PostgreSQL's driver leave the
+# conversion of strings to the server.  Other drivers ignore it.
+STRING_PROPERTIES = {"stringtype": "unspecified"}
+
+
+def create_staging_sql(table: str, staging: str, columns: list[str]) -> str:
+    """An empty staging table with the target's own column types."""
+    return f"CREATE TABLE {staging} AS SELECT {', '.join(columns)} FROM {table} WHERE 1 = 0"
+
 
 def insert_new_sql(table: str, staging: str, columns: list[str], key: str) -> str:
     """Insert staged rows whose key is not yet in the target table."""
@@ -34,8 +47,15 @@ def insert_new_sql(table: str, staging: str, columns: list[str], key: str) -> st
 
 
 def read_tables(spark: SparkSession, url: str, properties: Mapping[str, str]) -> dict[str, DataFrame]:
-    """The database's warehouse tables as DataFrames (read in parallel by Spark)."""
-    return {t: spark.read.jdbc(url, t, properties=dict(properties)) for t in TABLE_ORDER}
+    """The database's warehouse tables as DataFrames, each read in parallel by ranges of a column."""
+    tables, tasks = {}, spark.sparkContext.defaultParallelism
+    for t in TABLE_ORDER:
+        c = SPLIT_COLUMNS[t]
+        bounds = f"(SELECT MIN({c}) AS lo, MAX({c}) AS hi FROM {t}) b"
+        lo, hi = spark.read.jdbc(url, bounds, properties=dict(properties)).first()
+        split = {} if lo is None else {"column": c, "lowerBound": str(lo), "upperBound": str(hi), "numPartitions": tasks}
+        tables[t] = spark.read.jdbc(url, t, properties=dict(properties), **split)
+    return tables
 
 
 def publish(
@@ -52,7 +72,7 @@ def publish(
     error is raised: the three target tables keep their previous rows.
     """
     run = uuid.uuid4().hex[:12]
-    props = dict(properties)
+    props = STRING_PROPERTIES | dict(properties)
     staging = {t: f"stg_{t}_{run}" for t in TABLE_ORDER}
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
@@ -60,10 +80,12 @@ def publish(
         jprops.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
+        stmt = conn.createStatement()
         for t in TABLE_ORDER:
             fields = schemas.WAREHOUSE[t].fieldNames()
+            stmt.executeUpdate(create_staging_sql(t, staging[t], fields))
             new_rows[t].select(*fields).write.option("batchsize", batch_size).jdbc(
-                url, staging[t], mode="overwrite", properties=props
+                url, staging[t], mode="append", properties=props
             )
         conn.setAutoCommit(False)
         try:
