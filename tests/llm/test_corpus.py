@@ -96,6 +96,34 @@ def test_components_of_long_paths(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, 101: 100, 102: 100}
 
 
+def test_rows_stay_themselves_when_files_are_split_anew(spark, monkeypatch):
+    """The first scan has a task for each file, later ones have a single task, as when executors go."""
+    texts = [f"{i // 2} some words of a text\nthat has\nlines\n{i // 2}" for i in range(64)]
+    docs = saved(spark.createDataFrame([(i, t, f"http://{i}") for i, t in enumerate(texts)], "doc_id long, text string, url string").repartition(8), "docs")
+    path, new_folder, tasks = page_archive.layers.work_root(spark, "test"), page_archive.layers.work_root, []
+
+    def split(*args):
+        spark.conf.set("spark.sql.files.minPartitionNum", tasks.pop() if tasks else 1)
+        return new_folder(*args)
+
+    def after(job):
+        tasks[:] = [8]
+        out = job(docs)
+        split(spark)
+        return out.collect()
+
+    monkeypatch.setattr(page_archive.layers, "work_root", split)
+    try:
+        for drop in (exact_dedup.drop_copies, near_dedup.drop_near_copies):
+            assert sorted(r.doc_id for r in after(drop)) == list(range(0, 64, 2))
+        assert {r.doc_id for r in after(line_dedup.without_repeats) if r.text == texts[r.doc_id]} == set(range(0, 64, 2))
+        tasks[:] = [8]
+        page_archive.write_archive(docs.selectExpr("doc_id page_id", "url", "text html"), path)
+        assert {r.page_id: bytes(r.payload).decode() for r in page_archive.read_archive(spark, path).collect()} == dict(enumerate(texts))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_byte_bpe_equals_the_public_encoder(docs, rows, nothing):
     ranks = bpe_transducer.read_ranks()
     plain = tiktoken.Encoding("plain", pat_str=bpe_transducer.SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import SPACE, saved, text_of
+from tillroll.llm.tables import ROW, SPACE, numbered, saved, text_of
 from tillroll.sources.layers import read_table
 
 #: A chunk ends at the first "vowel, space, a-h" after 1,000 characters, or at 8,000.
@@ -22,16 +22,17 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(text, SPACE, " ")
 
 
-def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row: Column | None = None) -> DataFrame:
     """One row per input row with the class of texts equal up to white space.
 
     Returns ``row_id``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
     The smallest id of a class stays; a null text counts as empty and null ids come last. If
     rows repeat an id within a class, ``kept`` holds for one of them. An empty table gives an
-    empty result. ``row_id`` numbers the rows of a stored table in scan order.
+    empty result. ``row_id`` is ``row``, which has to be stored if rows are looked up by it, or
+    else a number of this scan.
     """
     text = docs.select(
-        F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"), normalised(text_of(text_col)).alias("text")
+        (F.monotonically_increasing_id() if row is None else row).alias("row_id"), F.col(id_col).alias("doc_id"), normalised(text_of(text_col)).alias("text")
     )
     cut = text.select("row_id", "doc_id", F.sha2("text", 256).alias("text_sha256"), F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)).alias("chunks"))
     cut = saved(
@@ -55,9 +56,10 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of a stored document table without later copies, columns unchanged."""
-    kept = text_classes(docs).where("kept").select(F.col("row_id").alias("__row"))
-    return docs.withColumn("__row", F.monotonically_increasing_id()).join(kept, "__row", "left_semi").drop("__row")
+    """The rows of a document table without later copies, columns unchanged."""
+    rows = numbered(docs)
+    kept = text_classes(rows, row=F.col(ROW)).where("kept").select(F.col("row_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

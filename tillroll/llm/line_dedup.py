@@ -9,20 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import SPACE, saved, text_of
+from tillroll.llm.tables import ROW, SPACE, numbered, saved, text_of
 from tillroll.sources.layers import read_table
 
 WINDOW = 3
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``row_id, removed``: line numbers (from 0) that later occurrences of a window cover.
+    """``row_id, removed`` of numbered documents: line numbers (from 0) that later occurrences of a window cover.
 
     Lines are compared with white space evened out. Windows without a word never count, and
     texts of fewer than three lines have none. Only rows that lose lines appear.
     """
     lines = F.transform(F.split(text_of("text"), "\n"), lambda x: F.trim(F.regexp_replace(x, SPACE, " ")))
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", lines.alias("lines"))
+    rows = docs.select(F.col(ROW).alias("row_id"), "doc_id", lines.alias("lines"))
     at = lambda i, k: F.get(F.col("lines"), i + k)
     window = lambda x, i: F.when(
         (F.length(x) > 0) | (F.length(at(i, 1)) > 0) | (F.length(at(i, 2)) > 0),
@@ -40,11 +40,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_lines, removed, text`` per row of a stored table: the text without its repeats.
+    """``doc_id, n_lines, removed, text`` per row: the text without its repeats.
 
     Null and empty texts come back empty; of repeated rows the first keeps its lines.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", text_of("text").alias("text")).join(repeated_lines(docs), "row_id", "left")
+    docs = numbered(docs.select("doc_id", "text"))
+    rows = docs.select(F.col(ROW).alias("row_id"), "doc_id", text_of("text").alias("text")).join(repeated_lines(docs), "row_id", "left")
     lines = F.split("text", "\n")
     kept = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")), lambda i: F.get(F.col("lines"), i)), "\n")
     rows = rows.withColumn("lines", lines)

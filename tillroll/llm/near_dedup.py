@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import saved, text_of
+from tillroll.llm.tables import ROW, numbered, saved, text_of
 from tillroll.sources.layers import read_table
 
 #: At a similarity of 0.8, a pair shares one of 32 bands of 6 minima with probability 0.9999.
@@ -114,12 +114,12 @@ def _sign(width: int):
                 part = batch.slice(i, j - i)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("row_id"), part.column("doc_id"), part.column("text"), pa.array([len(s) for s in sets], pa.int64()),
+                        part.column("row_id"), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array(total, np.uint64).view(np.int64)), pa.array(np.array(other, np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(0, (j - i + 1) * BANDS, BANDS, dtype=np.int32)), pa.array(key.view(np.int64).ravel())),
                         *(pa.array(np.ascontiguousarray(bits[:, k])) for k in range(3)),
                     ],
-                    ["row_id", "doc_id", "text", "n_shingles", "set_a", "set_b", "buckets", "m0", "m1", "m2"],
+                    ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "buckets", "m0", "m1", "m2"],
                 )
 
     return run
@@ -193,16 +193,21 @@ def near_classes(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_c
 
     ``component_id`` is the smallest id reachable over links; ``kept`` marks the row with that
     id and ``first`` exactly one row of each component, also when ids repeat or are null. Null
-    and empty texts link with nothing. ``row_id`` numbers a stored table in scan order.
+    and empty texts link with nothing.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).cast("binary").alias("text"))
-    schema = "row_id long, doc_id long, text binary, n_shingles long, set_a long, set_b long, buckets array<long>, m0 long, m1 long, m2 long"
+    return _classes(numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))), width)
+
+
+def _classes(docs: DataFrame, width: int) -> DataFrame:
+    """:func:`near_classes` of numbered documents; ``row_id`` is their stored number."""
+    rows = docs.select(F.col(ROW).alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), text_of("text").cast("binary").alias("text"))
+    schema = "row_id long, doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>, m0 long, m1 long, m2 long"
     signed = saved(rows.mapInArrow(_sign(width), schema), "signed")
     same = ["n_shingles", "set_a", "set_b"]
     sets = saved(
         signed.where("n_shingles > 0").groupBy(*same).agg(F.min("row_id").alias("node"), F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")).alias("first")), "sets"
     )
-    nodes = signed.drop("text").join(sets.select(F.col("node").alias("row_id")), "row_id", "left_semi")
+    nodes = signed.join(sets.select(F.col("node").alias("row_id")), "row_id", "left_semi")
     nodes = saved(nodes.select(F.col("row_id").alias("node"), "buckets", "n_shingles", "m0", "m1", "m2"), "nodes")
     bits = nodes.drop("buckets")
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -212,7 +217,7 @@ def near_classes(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_c
     centres = placed.groupBy("bucket").agg(F.array_distinct(F.array(*centres)).alias("centres"))
 
     near = placed.select(F.col("node").alias("row_id")).distinct()
-    texts = signed.select("row_id", "text").join(near, "row_id", "left_semi")
+    texts = rows.select("row_id", "text").join(near, "row_id", "left_semi")
     shingles = saved(texts.mapInArrow(_shingle(width), "node long, shingles binary"), "shingles")
 
     # First every text against a few of each of its buckets, the same few in most buckets of a
@@ -253,9 +258,10 @@ def near_classes(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_c
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
-    """The rows of a stored document table with one document of each component, columns unchanged."""
-    kept = near_classes(docs, width).where("first").select(F.col("row_id").alias("__row"))
-    return docs.withColumn("__row", F.monotonically_increasing_id()).join(kept, "__row", "left_semi").drop("__row")
+    """The rows of a document table with one document of each component, columns unchanged."""
+    rows = numbered(docs)
+    kept = _classes(rows, width).where("first").select(F.col("row_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import saved
+from tillroll.llm.tables import ROW, numbered, saved
 from tillroll.sources import layers
 
 #: Equal payloads of fewer bytes are all kept as responses.
@@ -29,15 +29,15 @@ def _record_id(page: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Writes one record per row of a stored table ``page_id, url, html`` under ``path``.
+    """Writes one record per row of a table ``page_id, url, html`` under ``path``.
 
     Of equal payloads of at least :data:`LEAST_REVISIT_BYTES`, the largest ``page_id`` is the
     response and the others revisit it. Null pages are empty; null urls leave their line out.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.monotonically_increasing_id().alias("row_id"), "page_id", "url", payload.alias("payload"))
-    keys = rows.select("row_id", "page_id", "url", F.octet_length("payload").alias("bytes"), F.sha1("payload").alias("sha1"), F.sha2("payload", 256).alias("digest"))
-    keys = saved(keys, "page-keys")
+    rows = pages.select("page_id", "url", payload.alias("payload"))
+    rows = numbered(rows.select("*", F.octet_length("payload").alias("bytes"), F.sha1("payload").alias("sha1"), F.sha2("payload", 256).alias("digest"))).withColumnRenamed(ROW, "row_id")
+    keys = rows.drop("payload")
     chosen = saved(keys.groupBy("digest").agg(F.max(F.struct("page_id", "row_id")).alias("response")), "responses")
     stored = rows.select("row_id", "payload").join(chosen.select(F.col("response.row_id").alias("row_id"), "digest"), "row_id")
     stored.select("digest", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads")

@@ -9,6 +9,8 @@ from tillroll.sources import layers
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]+"
+#: Column with the stored number of each row.
+ROW = "__row"
 
 
 def saved(df: DataFrame, name: str = "step") -> DataFrame:
@@ -22,6 +24,15 @@ def saved(df: DataFrame, name: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` saved once with a number for each row in the column :data:`ROW`.
+
+    A number only names the same row again if it is stored: another scan of the same files may
+    split them otherwise, as the split follows the cores at hand, and count differently.
+    """
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def text_of(column: str) -> Column:
     """The text column, null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
