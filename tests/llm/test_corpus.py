@@ -136,19 +136,31 @@ def test_byte_bpe_equals_the_public_encoder(docs, rows, nothing):
 def test_repeated_lines(docs, rows, nothing):
     seen, want = set(), collections.Counter()
     for r in sorted(rows, key=lambda r: (r[0] is None, r[0])):
-        lines = (r[1] or "").split("\n")
-        even = [re.sub(r"[\x20\x09-\x0D]+", " ", x).strip(" ") for x in lines]
+        lines = (r[1] or "").split("\n")  # no sentence ends in these texts
+        even = ["start", *(words(x) for x in lines), "end"]
         gone = set()
-        for i in range(len(lines) - 2):
-            w = tuple(even[i : i + 3])
-            if any(w) and w in seen:
-                gone.update(range(i, i + 3))
-            seen.add(w)
+        for i in range(len(even)):
+            for n in (1, 2, 3):
+                w, inside = even[i : i + n], [x for x in even[i : i + n] if isinstance(x, list)]
+                if len(w) < n or not any(inside) or n < 3 and (len(inside) < n or sum(map(len, inside)) <= 50):
+                    continue
+                if str(w) in seen:
+                    gone.update(k - 1 for k in range(i, i + n) if 0 < k <= len(lines))
+                seen.add(str(w))
         want[r[0], "\n".join(x for i, x in enumerate(lines) if i not in gone)] += 1
     assert collections.Counter((r.doc_id, r.text) for r in line_dedup.without_repeats(docs).collect()) == want
     assert line_dedup.without_repeats(nothing).count() == 0
 
 
+def test_repeats_within_paragraphs_and_short_texts(spark):
+    """Made-up paragraphs between lines that differ."""
+    said = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + "."
+    passage, two = " ".join(said(c, 20) for c in "abc"), f"{said('d', 30)} {said('e', 30)}"
+    texts = [f"one\n{passage}\ntwo\n{two}\nthree", f"four\n{said('x', 20)} {passage} {said('y', 20)}\nfive", f"six\n{two}\nseven", "short text", "short  text", "short text too"]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {0: texts[0], 1: f"four\n{said('x', 20)} {said('y', 20)}\nfive", 2: "six\nseven", 3: "short text", 4: "", 5: "short text too"}
+
+
 def test_domain_scores_prefer_text_like_the_target(spark, nothing):
     rng = random.Random(1)
     make = lambda letters: " ".join(rng.choice(letters) * 3 for _ in range(50))
