@@ -171,6 +171,24 @@ def test_domain_scores_prefer_text_like_the_target(spark, nothing):
     assert domain_scores.domain_scores(nothing, nothing).count() == 0
 
 
+def test_domain_scores_count_every_word_and_pair(spark):
+    """Made-up texts of 70,000 words, most of them rare, in several blocks."""
+    rng = random.Random(2)
+    texts = [" ".join(f"w{int(70_000 * rng.random() ** 1.5)}" for _ in range(rng.choice([0, 1, 40, 60]))) for _ in range(6000)] + [" ".join(f"w{i}" for i in range(70_000))]
+    models = []
+    for part in (texts[::3], texts):
+        split = [t.split() for t in part]
+        models.append((collections.Counter(w for t in split for w in t) + collections.Counter({None: sum(map(bool, split))}), collections.Counter(p for t in split for p in zip([None, *t], t, strict=False))))
+    docs = saved(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2), "docs")
+    found = {r.doc_id: (r.target_loss, r.background_loss) for r in domain_scores.domain_scores(docs, docs.where("doc_id % 3 = 0")).collect()}
+    assert len(found) == len(texts)
+    for i, t in enumerate(texts):
+        for (words, pairs), loss in zip(models, found[i], strict=True):
+            total = sum(words.values()) - words[None] + 70_000
+            want = [-np.log(0.7 * pairs[p, w] / max(1, words[p]) + 0.3 * (words[w] + 1) / total) for p, w in zip([None, *t.split()], t.split(), strict=False)]
+            assert loss == pytest.approx(np.mean(want) if want else 0)
+
+
 def test_permutation_and_shards(spark, docs, rows, nothing):
     for n in (1, 2, 3, 100, 4097):
         assert sorted(training_order.permuted(np.arange(n), n, 7)) == list(range(n))
