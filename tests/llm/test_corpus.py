@@ -86,6 +86,14 @@ def test_near_duplicates(docs, rows, width):
     assert sum(r.first for r in found) == len(set(part))
 
 
+def test_signature_bits_of_related_hashes_are_independent():
+    """The fifth shingle's hash differs from the others by an odd multiple of 128."""
+    rng = np.random.default_rng(4)
+    sets = [np.array([(int(h) << 8 | 128 * (k == 4)) << 32 for k, h in enumerate(rng.integers(0, 2**24, 5))], np.uint64) for _ in range(50)]
+    bits = [near_dedup._packed(near_dedup.signatures(s, 64 * near_dedup.FINE_WORDS)) for s in (sets, [s[:4] for s in sets])]
+    assert np.bitwise_count((bits[0] ^ bits[1]).view(np.uint64)).sum(axis=1).max() <= near_dedup.FINE_BITS
+
+
 def test_near_duplicates_of_nothing(nothing):
     assert near_dedup.drop_near_copies(nothing).collect() == []
 

@@ -94,8 +94,14 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
 
 
 def _packed(minima: np.ndarray) -> np.ndarray:
-    """One bit of each minimum, 64 to a word."""
-    return np.packbits((minima >> np.uint32(7) & np.uint32(1)).astype(np.uint8), axis=1).view(np.int64)
+    """One bit of each minimum, 64 to a word.
+
+    Minima are mixed first: the low bits of ``a * x + b`` differ for every odd ``a`` alike.
+    """
+    mixed = minima * np.uint32(0x85EBCA6B)
+    mixed ^= mixed >> np.uint32(15)
+    mixed *= np.uint32(0xC2B2AE35)
+    return np.packbits((mixed >> np.uint32(31)).astype(np.uint8), axis=1).view(np.int64)
 
 
 def _sign(width: int):
