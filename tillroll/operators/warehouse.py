@@ -27,7 +27,8 @@ def _fail(message: str) -> Column:
     return F.raise_error(F.lit(message))
 
 
-def _to_int(name: str) -> Column:
+def as_int(name: str) -> Column:
+    """A whole measure as int; a null or a value outside 32 bits fails the job."""
     c = F.col(name)
     return (
         F.when(c.isNull(), _fail(f"{name}: null measure"))
@@ -36,7 +37,8 @@ def _to_int(name: str) -> Column:
     )
 
 
-def _to_money(name: str) -> Column:
+def as_money(name: str) -> Column:
+    """An amount as decimal(38,18); a null, a non-finite or a too large one fails the job."""
     c = F.col(name)
     return (
         F.when(c.isNull(), _fail(f"{name}: null measure"))
@@ -54,10 +56,10 @@ def to_warehouse_types(gold: DataFrame) -> DataFrame:
     """
     return gold.select(
         "invoice_date",
-        _to_money("total_sales").alias("total_sales"),
-        _to_int("total_quantity").alias("total_quantity"),
-        _to_money("avg_price").alias("avg_price"),
-        _to_int("unique_customers").alias("unique_customers"),
+        as_money("total_sales").alias("total_sales"),
+        as_int("total_quantity").alias("total_quantity"),
+        as_money("avg_price").alias("avg_price"),
+        as_int("unique_customers").alias("unique_customers"),
     )
 
 
@@ -89,7 +91,7 @@ def new_dim_customers(pairs: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """
     chosen = customer_choices(pairs).select("customer_id", F.col("chosen_country").alias("country"))
     fresh = chosen.join(dim_customer.select("customer_id"), "customer_id", "left_anti")
-    return fresh.select(_to_int("customer_id").alias("customer_id"), "country")
+    return fresh.select(as_int("customer_id").alias("customer_id"), "country")
 
 
 def new_dim_dates(gold: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -207,6 +209,31 @@ def reconcile_facts(sales_fact: DataFrame, gold: DataFrame, tolerance: float = R
     )
 
 
+def repaired_facts(sales_fact: DataFrame, gold: DataFrame) -> DataFrame:
+    """Gold's facts and all existing ones, marked with which of them a repaired fact table holds.
+
+    A date with a gold row gets that row, under a key of its date. Another date keeps the
+    existing fact with the most units, as later runs counted more lines; ties go to the larger
+    revenue, then to the smallest key. ``stays`` marks these rows and ``goes`` the facts that
+    leave the table, among them all without a date. A fact that an earlier repair wrote and that
+    is still right does neither: its new row is the same. Further columns: ``source`` (``gold``
+    or ``kept``) and ``facts_before``, the date's number of existing facts.
+    """
+    right = to_warehouse_types(gold)
+    right = right.select(C.surrogate_key("sales_fact", F.lit("repair"), "invoice_date").alias("sale_id"), *right.columns, F.lit("gold").alias("source"))
+    both = right.unionByName(sales_fact.select(*schemas.SALES_FACT.fieldNames(), F.lit("kept").alias("source")))
+    by_date = Window.partitionBy("invoice_date")
+    best = by_date.orderBy("source", F.desc_nulls_last("total_quantity"), F.desc_nulls_last("total_sales"), "sale_id")
+    row = F.struct(*schemas.SALES_FACT.fieldNames())
+    marked = both.select(
+        "*",
+        F.count(F.when(F.col("source") == "kept", 1)).over(by_date).alias("facts_before"),
+        ((F.row_number().over(best) == 1) & F.col("invoice_date").isNotNull()).alias("stays"),
+        F.max(F.when(F.col("source") == "gold", row)).over(by_date).eqNullSafe(row).alias("_same"),
+    )
+    return marked.withColumn("goes", ~F.col("stays") & ~F.col("_same")).drop("_same")
+
+
 def preview_facts(sales_fact: DataFrame, n: int = 10) -> DataFrame:
     """A repeatable preview: the first ``n`` facts by date (nulls last), then sale id."""
     return sales_fact.orderBy(F.col("invoice_date").asc_nulls_last(), F.col("sale_id").asc()).limit(n)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import cleaning, customers, metrics, profiling
+from tillroll.operators import cleaning, customers, metrics, products, profiling
 from tillroll.plans import pipeline
 from tillroll.sources import layers
 from tillroll.sources.layers import read_table
@@ -71,6 +71,16 @@ def returned_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return customers.returned_purchases(bronze_lines(spark, folder))
 
 
+def rolling_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers: for each day, those who bought in the 28 days up to it."""
+    return customers.rolling_unique_customers(silver_lines(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products on at least one percent of all invoices, as a base for recommendations."""
+    return products.bought_together(silver_lines(spark, folder))
+
+
 def customer_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (customer, country) pairs among valid lines: the customer dimension's source."""
     return cleaning.customer_countries(silver_lines(spark, folder))

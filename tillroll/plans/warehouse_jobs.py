@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.operators import cleaning, metrics, quality, warehouse
+from tillroll.operators import cleaning, metrics, products, quality, star, warehouse
 from tillroll.plans import pipeline
-from tillroll.plans.reports import silver_lines
+from tillroll.plans.reports import bronze_lines, silver_lines
 from tillroll.sources import layers
 from tillroll.sources.warehouse_store import TABLE_ORDER, WarehouseStore
 
@@ -180,6 +180,35 @@ def warehouse_create(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.describe({t: spark.read.parquet(store.path(t)) for t in TABLE_ORDER})
 
 
+def sales_fact_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table that reruns filled with repeated facts, repaired to one right fact per date."""
+    store = fresh_store(spark, folder)
+    report = store.repair_facts(_gold(spark, folder))
+    facts = store.read("sales_fact").join(report, "invoice_date")
+    return facts.select("invoice_date", "sale_id", "total_sales", "total_quantity", "avg_price", "unique_customers", "source", "facts_before")
+
+
+def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load facts by day and customer that refer to both dimensions, and show them by country."""
+    store = fresh_store(spark, folder)
+    store.load_customer_sales(silver_lines(spark, folder))
+    return star.by_customer_country(store.read("customer_sales"), store.read("dim_customer"))
+
+
+def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the product dimension, with one clean name per product, from all lines."""
+    store = fresh_store(spark, folder)
+    store.replace("dim_product", products.product_dimension(bronze_lines(spark, folder)))
+    return store.read("dim_product")
+
+
+def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write which country each customer had from when to when, so that old sales keep theirs."""
+    store = fresh_store(spark, folder)
+    store.load_customer_history(silver_lines(spark, folder))
+    return store.read("customer_history")
+
+
 def run_root(spark: SparkSession, name: str) -> str:
     return layers.work_root(spark, name)
 
@@ -340,6 +369,19 @@ SELECT invoice_date, CAST(total_sales AS DECIMAL(38,18)) AS total_sales,
 FROM ({metrics.DAILY_SALES_SQL})
 """
 
+# One fact per date: gold's, else the existing one with the most units.
+SALES_FACT_REPAIR_SQL = f"""
+WITH gold AS ({WAREHOUSE_TYPED_GOLD_SQL}),
+facts AS (
+  SELECT {_uuid_sql("'sales_fact|repair|' || CAST(invoice_date AS VARCHAR)")} AS sale_id, *, 'gold' AS source FROM gold
+  UNION ALL SELECT *, 'kept' FROM wh_sales_fact WHERE invoice_date IS NOT NULL)
+SELECT invoice_date, sale_id, total_sales, total_quantity, avg_price, unique_customers, source,
+       COUNT(*) FILTER (WHERE source = 'kept') OVER (PARTITION BY invoice_date) AS facts_before
+FROM facts
+QUALIFY ROW_NUMBER() OVER (
+  PARTITION BY invoice_date ORDER BY source, total_quantity DESC NULLS LAST, total_sales DESC NULLS LAST, sale_id) = 1
+"""
+
 PREVIEW_FACTS_SQL = "SELECT * FROM wh_sales_fact ORDER BY invoice_date ASC NULLS LAST, sale_id LIMIT 10"
 
 FACTS_BETWEEN_SQL = "SELECT * FROM wh_sales_fact WHERE invoice_date BETWEEN DATE '2023-11-01' AND DATE '2023-11-30'"

@@ -88,7 +88,48 @@ SALES_FACT = T.StructType(
     ]
 )
 
-# Primary key of each warehouse table.
+# One row per day and customer; a day's anonymous lines share one row without a customer.
+CUSTOMER_SALES = T.StructType(
+    [
+        T.StructField("sale_id", T.StringType()),
+        T.StructField("date_id", T.StringType()),
+        T.StructField("invoice_date", T.DateType()),
+        T.StructField("customer_id", T.IntegerType()),
+        T.StructField("total_sales", MONEY),
+        T.StructField("total_quantity", T.IntegerType()),
+        T.StructField("line_count", T.IntegerType()),
+    ]
+)
+
+DIM_PRODUCT = T.StructType(
+    [
+        T.StructField("stock_code", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("names", T.LongType()),
+        T.StructField("line_count", T.LongType()),
+    ]
+)
+
+# The country of each customer's latest line of a day, which the history below is drawn from.
+CUSTOMER_DAY = T.StructType(
+    [
+        T.StructField("customer_id", T.IntegerType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("invoice_ts", T.TimestampNTZType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
+
+CUSTOMER_HISTORY = T.StructType(
+    [
+        T.StructField("customer_id", T.IntegerType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
+# Primary key of each warehouse table that loads append to.
 WAREHOUSE_KEYS = {
     "dim_date": "date_id",
     "dim_customer": "customer_id",
@@ -99,6 +140,10 @@ WAREHOUSE = {
     "dim_date": DIM_DATE,
     "dim_customer": DIM_CUSTOMER,
     "sales_fact": SALES_FACT,
+    "customer_sales": CUSTOMER_SALES,
+    "dim_product": DIM_PRODUCT,
+    "customer_day": CUSTOMER_DAY,
+    "customer_history": CUSTOMER_HISTORY,
 }
 
 # A spreadsheet export as a binary file listing gives it.
