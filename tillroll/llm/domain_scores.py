@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import ROW, numbered, saved, text_of
+from tillroll.llm.tables import ROW, bits, flagged, numbered, saved, text_of
 from tillroll.sources.layers import read_table
 
 #: Weight of the pair estimate against the single-word estimate.
@@ -124,10 +124,15 @@ def _score(vocabulary: int, sums: dict[str, int]):
     return run
 
 
-def _scores(docs: DataFrame) -> DataFrame:
-    """Scores of the rows marked ``background``, which that model is counted over; ``target`` marks the other's."""
+def _texts(docs: DataFrame, *more: str) -> DataFrame:
+    """The documents' ids and texts, saved once with a number a row."""
     text = text_of("text").cast("binary")
-    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.octet_length(text).alias("bytes"), "background", "target")).withColumnRenamed(ROW, "row_id")
+    return numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.octet_length(text).alias("bytes"), *more))
+
+
+def _scores(rows: DataFrame) -> DataFrame:
+    """Scores of the rows marked ``background``, which that model is counted over; ``target`` marks the other's."""
+    rows = rows.withColumnRenamed(ROW, "row_id")
     parts = 1 + (rows.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES
     counted = rows.select("row_id", "text", "background", "target").mapInArrow(_count(parts), "kind int, part long, first long, hashes binary, background binary, target binary")
     schema = "kind int, part long, first long, background binary, target binary, distinct long, all_background long, all_target long"
@@ -150,12 +155,12 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     frequencies that are all alike.
     """
     marked = lambda df, background: df.select("doc_id", "text", F.lit(background).alias("background"), F.lit(not background).alias("target"))
-    return _scores(marked(docs, True).union(marked(target, False)))
+    return _scores(_texts(marked(docs, True).union(marked(target, False)), "background", "target"))
 
 
 def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored by its likeness to the documents labelled as good."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
-    return _scores(marked.select("doc_id", "text", F.lit(True).alias("background"), F.coalesce("good", F.lit(False)).alias("target")))
+    rows = _texts(docs)
+    good = rows.select(ROW, "doc_id").join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    return _scores(flagged(rows, bits(good), "target").withColumn("background", F.lit(True)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import ROW, SPACE, numbered, saved, text_of
+from tillroll.llm.tables import ROW, SPACE, bits, numbered, only, saved, scratch, text_of
 from tillroll.sources.layers import read_table
 
 #: A chunk ends at the first "vowel, space, a-h" after 1,000 characters, or at 8,000.
@@ -58,8 +58,9 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of a document table without later copies, columns unchanged."""
     rows = numbered(docs)
-    kept = text_classes(rows, row=F.col(ROW)).where("kept").select(F.col("row_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").drop(ROW)
+    with scratch(docs.sparkSession):
+        kept = bits(text_classes(rows, row=F.col(ROW)).where("kept"), "row_id")
+    return only(rows, kept).drop(ROW)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import ROW, numbered, saved, text_of
+from tillroll.llm.tables import ROW, bits, numbered, only, saved, scratch, text_of
 from tillroll.sources.layers import read_table
 
 #: At a similarity of 0.8, a pair shares one of 32 bands of 6 minima with probability 0.9999.
@@ -114,7 +114,7 @@ def _sign(width: int):
                 key = np.zeros((j - i, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(ROWS):
                     key = _mixed(key * np.uint64(0x9E3779B97F4A7C15) + minima[:, k::ROWS])
-                bits = _packed(minima)
+                packed = _packed(minima)
                 total = [int(s.sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
                 other = [int(_mixed(s ^ np.uint64(SEED)).sum(dtype=np.uint64)) if len(s) else 0 for s in sets]
                 part = batch.slice(i, j - i)
@@ -123,7 +123,7 @@ def _sign(width: int):
                         part.column("row_id"), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array(total, np.uint64).view(np.int64)), pa.array(np.array(other, np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(0, (j - i + 1) * BANDS, BANDS, dtype=np.int32)), pa.array(key.view(np.int64).ravel())),
-                        *(pa.array(np.ascontiguousarray(bits[:, k])) for k in range(3)),
+                        *(pa.array(np.ascontiguousarray(packed[:, k])) for k in range(3)),
                     ],
                     ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "buckets", "m0", "m1", "m2"],
                 )
@@ -145,8 +145,8 @@ def _shingle(width: int):
 def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
-        bits = _packed(signatures(sets, 64 * FINE_WORDS, SEED + 1))
-        words = [pa.array(np.ascontiguousarray(bits[:, k])) for k in range(FINE_WORDS)]
+        minima = _packed(signatures(sets, 64 * FINE_WORDS, SEED + 1))
+        words = [pa.array(np.ascontiguousarray(minima[:, k])) for k in range(FINE_WORDS)]
         yield pa.RecordBatch.from_arrays([batch.column("node"), *words], ["node", *(f"f{k}" for k in range(FINE_WORDS))])
 
 
@@ -160,11 +160,11 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _alike(x: str, y: str, words: list[str], bits: int) -> Column:
-    """Whether two nodes' packed minima differ in few bits and their set sizes allow a link."""
+def _alike(x: str, y: str, words: list[str], most: int) -> Column:
+    """Whether two nodes' packed minima differ in at most ``most`` bits and their set sizes allow a link."""
     differing = sum((F.bit_count(F.col(f"{x}.{w}").bitwiseXOR(F.col(f"{y}.{w}"))) for w in words), F.lit(0))
     sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (differing <= bits)
+    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (differing <= most)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -215,22 +215,21 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
     )
     nodes = signed.join(sets.select(F.col("node").alias("row_id")), "row_id", "left_semi")
     nodes = saved(nodes.select(F.col("row_id").alias("node"), "buckets", "n_shingles", "m0", "m1", "m2"), "nodes")
-    bits = nodes.drop("buckets")
+    minima = nodes.drop("buckets")
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     centres = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"c{k}") for k in range(CENTRES)]
     shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
     placed = saved(placed.join(shared, "bucket"), "buckets")
     centres = placed.groupBy("bucket").agg(F.array_distinct(F.array(*centres)).alias("centres"))
 
-    near = placed.select(F.col("node").alias("row_id")).distinct()
-    texts = rows.select("row_id", "text").join(near, "row_id", "left_semi")
+    texts = only(rows.select("row_id", "text"), bits(placed, "node"), "row_id")
     shingles = saved(texts.mapInArrow(_shingle(width), "node long, shingles binary"), "shingles")
 
     # First every text against a few of each of its buckets, the same few in most buckets of a
     # group. This joins nearly all of a group; what it misses is found below.
     star = placed.join(centres, "bucket").select("node", F.explode("centres").alias("centre")).where("node != centre")
     star = star.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    star = star.join(bits.alias("x"), F.col("a") == F.col("x.node")).join(bits.alias("y"), F.col("b") == F.col("y.node")).where(_alike("x", "y", ["m0", "m1", "m2"], CENTRE_BITS))
+    star = star.join(minima.alias("x"), F.col("a") == F.col("x.node")).join(minima.alias("y"), F.col("b") == F.col("y.node")).where(_alike("x", "y", ["m0", "m1", "m2"], CENTRE_BITS))
     links = _links(star.select("a", "b"), shingles)
     parts = connected_components(links)
 
@@ -266,8 +265,9 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
 def drop_near_copies(docs: DataFrame, width: int = 5) -> DataFrame:
     """The rows of a document table with one document of each component, columns unchanged."""
     rows = numbered(docs)
-    kept = _classes(rows, width).where("first").select(F.col("row_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").drop(ROW)
+    with scratch(docs.sparkSession):
+        kept = bits(_classes(rows, width).where("first"), "row_id")
+    return only(rows, kept).drop(ROW)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
