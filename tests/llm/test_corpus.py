@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -291,3 +294,18 @@ def test_pipeline_keeps_columns(spark, sf001):
         before = docs.count()
         docs = saved(stage(spark, docs, sf001), "stage")
         assert docs.columns == columns and 0 < docs.count() <= before
+
+
+def test_toxicity_model_is_the_same_in_every_process():
+    """Sets of words have another order under another hash seed. The sentences are made up."""
+    code = """
+import hashlib, random
+from tillroll.llm import toxicity
+rng = random.Random(1)
+words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+texts = [" ".join(rng.choices(words, k=12)) + (" you " + rng.choice(["idiot", "moron"]) if i % 3 == 0 else "") for i in range(240)]
+table, *rest = toxicity.train(texts, [int(i % 3 == 0) for i in range(240)])
+print(hashlib.sha256(table.tobytes()).hexdigest(), rest)
+"""
+    found = {subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONHASHSEED": seed, "PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True, check=True).stdout for seed in "123"}
+    assert len(found) == 1 and found != {""}

@@ -25,12 +25,17 @@ from tillroll.sources.layers import read_table
 
 #: Labelled documents of each class that the machine is fitted on, at most.
 TRAINING_DOCUMENTS = 1200
-LANDMARKS = 96
+LANDMARKS = 192
 #: Letters of a word compared at once, its beginning mark included; longer words slide through.
 SPAN = 8
 DECAY = 0.7
 LETTERS = 32
 KNOWN_WORDS = 400_000
+#: Power of a word's frequency that it weighs with in training, and the machine's penalty on weights.
+COMMON = 0.5
+PENALTY = 1e-5
+#: Standard deviations by which toxic sentences have a word more often than thrice its use in clean ones.
+TYPICAL = 2.0
 TRIPLES = np.array(list(combinations(range(SPAN), 3)))
 WEIGHTS = DECAY ** (TRIPLES[:, 2] - TRIPLES[:, 0] + 1)
 #: Norm of a window of each length, if no subsequence repeats.
@@ -82,10 +87,10 @@ def expanded(w: np.ndarray) -> np.ndarray:
     return out / NORMS[(w > 0).sum(axis=1)][:, None]
 
 
-def _fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
-    """Squared-hinge support vector machine by Newton steps; classes weigh the same."""
+def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
+    """Squared-hinge support vector machine by Newton steps; both classes weigh the same in all."""
     x = np.hstack([x, np.ones((len(x), 1))])
-    weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
+    weight = weight * np.where(y > 0, 0.5 / weight[y > 0].sum(), 0.5 / max(1e-9, weight[y < 0].sum()))
     w = np.zeros(x.shape[1])
     for _ in range(25):
         inside = y * (x @ w) < 1
@@ -168,18 +173,24 @@ def _fit_words(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float]:
     np.maximum.at(word_score, owner, lean[inverse])
     clean = np.flatnonzero(found[0] > 0)
     clean = np.union1d(clean[:: max(1, len(clean) // 20_000)], common[:2000][found[0][common[:2000]] > 0])
+    # Words that toxic sentences have far more often are to blame whatever else the sentence says.
+    typical = (share[1] - 3 * share[0]) / np.sqrt(share.sum(axis=0) + 3)
+    blamed = set(np.flatnonzero(typical > TYPICAL).tolist())
     limit = 1.0
     for _ in range(3):
-        blamed = set()
         for i, own in enumerate(spoken):
-            if toxic[i]:
-                top = max((number[w] for w in own), key=word_score.__getitem__, default=None)
-                if top is not None and word_score[top] > limit and not share[0][top]:
+            mine = {number[w] for w in own} if toxic[i] else set()
+            if mine and not mine & blamed:
+                # Of words that score alike the first, whatever order the set has in this process.
+                top = max(mine, key=lambda k: (word_score[k], -k))
+                if word_score[top] > limit and not share[0][top]:
                     blamed.add(top)
         bad = [i for i in range(len(owner)) if owner[i] in blamed and lean[inverse[i]] > 0.5]
         positive = np.unique(inverse[bad]) if bad else order[:10]
         x = features(unique[np.concatenate([positive, clean])])
-        w = _fit_svm(x.astype(float), np.concatenate([np.ones(len(positive)), -np.ones(len(clean))]))
+        # Common words weigh more, as one of them wrongly rated flags many texts.
+        weight = np.concatenate([found[1][positive], found[0][clean]]) ** COMMON
+        w = _fit_svm(x.astype(float), np.concatenate([np.ones(len(positive)), -np.ones(len(clean))]), np.maximum(weight, 1))
         table = (project @ w[:-1]).astype(np.float32)
         table[0] = 0
         margin = dot(unique, table) + w[-1]
