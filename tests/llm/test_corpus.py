@@ -212,6 +212,21 @@ def test_permutation_and_shards(spark, docs, rows, nothing):
     total = sum(len(plain.encode(r[1] or "", add_special_tokens=False).ids) for r in rows)
     assert sum(int((np.frombuffer(r.ids, "<u2") > 0).sum()) for r in found) == total
     assert {r.place for r in training_order.read_shards(spark, path, 2, 4).collect()} == set(range(2, len(found)))
+    empty = training_order.layers.work_root(spark, "test")
+    training_order.write_shards(nothing, empty, packing.word_tokenizer())
+    assert training_order.read_shards(spark, empty).collect() == [] and spark.read.parquet(f"{empty}/places").count() == 0
+
+
+def test_shards_hold_the_ids_of_the_documents_in_them(spark, docs, rows):
+    """Each task's sequences, put back in the order before the permutation, are its documents' ids in a row."""
+    path, plain = training_order.layers.work_root(spark, "test"), Tokenizer.from_str(packing.word_tokenizer())
+    one = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).coalesce(1).sortWithinPartitions("doc_id")
+    training_order.write_shards(one, path, packing.word_tokenizer(), key=9, shard_records=3)
+    found = {r.place: np.frombuffer(r.ids, "<u2") for r in training_order.read_shards(spark, path, shard_records=3).collect()}
+    texts = {r[0]: r[1] or "" for r in rows if r[0] is not None}
+    want = np.concatenate([[*plain.encode(texts[i], add_special_tokens=False).ids, 0] for i in sorted(texts)])
+    stream = np.concatenate([found[p] for p in training_order.permuted(np.arange(len(found)), len(found), 9)])
+    assert (stream[: len(want)] == want).all() and not stream[len(want) :].any()
 
 
 def test_toxicity_on_held_out_labels(spark, sf01):

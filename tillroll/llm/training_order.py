@@ -1,8 +1,9 @@
 """Writes token sequences in training order, as binary shards that are read front to back.
 
 Documents are tokenised and joined into sequences of equal length. A keyed Feistel permutation
-gives every sequence its place in the shuffled order without sorting by random keys: the same
-key always gives the same order. Each shard holds a range of places as records of fixed size,
+gives every sequence its place in the shuffled order without sorting by random keys. Sequences are
+joined within each scan task, so the same key gives the same order for files read in the same
+splits. Each shard holds a range of places as records of fixed size,
 so place ``n`` is at a known byte of a known shard and reading can resume anywhere.
 """
 
@@ -100,13 +101,16 @@ def write_shards(docs: DataFrame, path: str, tokenizer_json: str, key: int = 1,
     placed.select("place", "doc_ids").write.parquet(f"{path}/places")
     shards = max(1, -(-total // shard_records))
     records = placed.select("place", (F.col("place") / shard_records).cast("int").alias("shard"), F.col("ids").cast("string").alias("value"))
-    records = records.repartition(shards, "shard").sortWithinPartitions("shard", "place")
+    records = records.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "place")
     records.select("value", "shard").write.partitionBy("shard").option("lineSep", "\n").text(f"{path}/shards")
 
 
 def read_shards(spark: SparkSession, path: str, start: int = 0, shard_records: int = SHARD_RECORDS) -> DataFrame:
-    """``place, shard, ids`` from place ``start`` on; earlier shards are not opened."""
-    files = spark.read.format("binaryFile").option("basePath", f"{path}/shards").load(f"{path}/shards").where(F.col("shard") >= start // shard_records)
+    """``place, shard, ids`` from place ``start`` on; earlier shards are not opened. No shards give no rows."""
+    files = spark.read.format("binaryFile").option("basePath", f"{path}/shards").load(f"{path}/shards")
+    if "shard" not in files.columns:  # an empty table's folder
+        return spark.createDataFrame([], "place long, shard int, ids binary")
+    files = files.where(F.col("shard") >= start // shard_records)
     count = (F.col("length") / STRIDE).cast("int")
     rows = files.select("shard", "content", F.explode(F.sequence(F.lit(0), count - 1)).alias("at"))
     rows = rows.select((F.col("shard").cast("long") * shard_records + F.col("at")).alias("place"), "shard", F.substring("content", F.col("at") * STRIDE + 1, F.lit(2 * LENGTH)).alias("ids"))
