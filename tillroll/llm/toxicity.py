@@ -31,6 +31,7 @@ SPAN = 8
 DECAY = 0.7
 LETTERS = 32
 KNOWN_WORDS = 400_000
+BLOCK = 1024
 #: Power of a word's frequency that it weighs with in training, and the machine's penalty on weights.
 COMMON = 0.5
 PENALTY = 1e-5
@@ -74,7 +75,7 @@ def subsequences(w: np.ndarray) -> np.ndarray:
 
 def dot(w: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Kernel expansion of each window over a table of weights per subsequence."""
-    out = [(table[subsequences(w[i : i + 8192])] * WEIGHTS.astype(np.float32)).sum(axis=1) for i in range(0, len(w), 8192)]
+    out = [(table[subsequences(w[i : i + 2048])] * WEIGHTS.astype(np.float32)).sum(axis=1) for i in range(0, len(w), 2048)]
     return np.concatenate(out) / NORMS[(w > 0).sum(axis=1)] if out else np.zeros(0)
 
 
@@ -84,18 +85,25 @@ def expanded(w: np.ndarray) -> np.ndarray:
     codes = subsequences(w)
     np.add.at(out, (np.arange(len(w))[:, None], codes), WEIGHTS.astype(np.float32))
     out[:, 0] = 0
-    return out / NORMS[(w > 0).sum(axis=1)][:, None]
+    out /= NORMS[(w > 0).sum(axis=1)][:, None]
+    return out
 
 
 def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
     """Squared-hinge support vector machine by Newton steps; both classes weigh the same in all."""
-    x = np.hstack([x, np.ones((len(x), 1))])
     weight = weight * np.where(y > 0, 0.5 / weight[y > 0].sum(), 0.5 / max(1e-9, weight[y < 0].sum()))
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(25):
-        inside = y * (x @ w) < 1
-        a = x[inside] * weight[inside][:, None]
-        new = np.linalg.solve(a.T @ x[inside] + penalty * np.eye(len(w)), a.T @ y[inside])
+        left, right = penalty * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), BLOCK):  # few rows at a time, as the driver holds them in full precision
+            part = slice(at, at + BLOCK)
+            rows = np.hstack([x[part], np.ones((len(x[part]), 1))])
+            inside = y[part] * (rows @ w) < 1
+            rows = rows[inside]
+            weighted = rows * weight[part][inside][:, None]
+            left += weighted.T @ rows
+            right += weighted.T @ y[part][inside]
+        new = np.linalg.solve(left, right)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -158,7 +166,8 @@ def _fit_words(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float]:
     basis = expanded(chosen)
     values, vectors = np.linalg.eigh((basis @ basis.T).astype(float))
     root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    project = (basis.T @ root).astype(np.float32)  # Nyström map, subsequences to features
+    project = basis.T @ root.astype(np.float32)  # Nyström map, subsequences to features
+    del basis
 
     def features(w: np.ndarray) -> np.ndarray:
         out = np.zeros((len(w), project.shape[1]), np.float32)
@@ -166,7 +175,8 @@ def _fit_words(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float]:
             codes = subsequences(w[i : i + 1024])
             for k in range(codes.shape[1]):
                 out[i : i + 1024] += project[codes[:, k]] * np.float32(WEIGHTS[k])
-        return out / NORMS[(w > 0).sum(axis=1)][:, None]
+        out /= NORMS[(w > 0).sum(axis=1)][:, None]
+        return out
 
     number = {w: i for i, w in enumerate(words)}
     word_score = np.full(len(words), -np.inf)
@@ -190,7 +200,7 @@ def _fit_words(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float]:
         x = features(unique[np.concatenate([positive, clean])])
         # Common words weigh more, as one of them wrongly rated flags many texts.
         weight = np.concatenate([found[1][positive], found[0][clean]]) ** COMMON
-        w = _fit_svm(x.astype(float), np.concatenate([np.ones(len(positive)), -np.ones(len(clean))]), np.maximum(weight, 1))
+        w = _fit_svm(x, np.concatenate([np.ones(len(positive)), -np.ones(len(clean))]), np.maximum(weight, 1))
         table = (project @ w[:-1]).astype(np.float32)
         table[0] = 0
         margin = dot(unique, table) + w[-1]
