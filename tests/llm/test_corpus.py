@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import hashlib
 import os
 import random
@@ -302,6 +303,34 @@ def test_quality_statistics(docs, rows, nothing):
     assert quality.quality_verdicts(nothing).count() == 0
 
 
+def test_quality_cores_are_the_most_compact_ones(spark):
+    """Against every choice of nine among twelve documents, three of which are far off."""
+    rng, groups = np.random.default_rng(3), {}
+    for source in "abcdef":
+        x = rng.normal(0, 1, (12, 4)) * [0.2, 0.5, 0.1, 0.3]
+        x[rng.choice(12, 3, replace=False)] += rng.normal(0, 3, (3, 4))
+        groups[source] = x
+    rows = spark.createDataFrame([("en", s, list(map(float, v))) for s, x in groups.items() for v in x], "g_lang string, g_source string, x array<double>")
+    found = {r.g_source: r for r in quality.compact_cores(rows).collect()}
+    floors = np.diag(np.square(list(quality.FLOORS.values())))
+    for source, x in groups.items():
+        cores = [x[list(core)] for core in itertools.combinations(range(12), 9)]
+        volumes = [np.linalg.slogdet(np.cov(core.T, bias=True) + floors)[1] for core in cores]
+        best = int(np.argmin(volumes))
+        assert found[source].n == 9 and found[source].volume == pytest.approx(volumes[best])
+        assert found[source]["mean"] == pytest.approx(cores[best].mean(axis=0))
+
+
+def test_quality_of_small_sources_leans_on_their_language(spark):
+    """One page of symbols alone in its source is as odd as in a large one. All texts are made up."""
+    rng = random.Random(8)
+    plain = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 8))) for _ in range(80))
+    rows = [(i, plain(), "en", "large" if i < 250 else f"small {i % 5}") for i in range(280)]
+    rows += [(900, plain().replace(" ", "#$% "), "en", "alone"), (901, plain(), "en", "alone too"), (902, plain(), None, None)]
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept and not r.base_failed} == {900}
+
+
 def test_pipeline_keeps_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     columns = docs.columns

@@ -19,9 +19,13 @@ WINDOW = 5
 
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
-STEPS = 4
-#: Groups with fewer documents are estimated together with the other small groups of their language.
-LEAST_ROWS = 200
+#: Starts for each group, the concentration steps that all of them take, and those of the best one.
+STARTS, FIRST_STEPS, LAST_STEPS = 4, 2, 3
+#: Documents of the whole language that each source's estimate counts besides its own.
+SHARED_ROWS = 200
+#: Source that stands for all sources of a language.
+ANY_SOURCE = "\0"
+GROUP = ["g_lang", "g_source"]
 #: Smallest spread of each feature, since most texts have no symbols or repeats at all.
 FLOORS = {"word_length": 0.08, "symbols": 0.15, "repeats": 0.15, "dup_lines": 0.15}
 #: Median of the chi-squared distribution with four degrees of freedom.
@@ -79,20 +83,21 @@ def features(s: Column) -> list[Column]:
     return [F.log1p(s["word_chars"] / words), F.log1p(10 * s["n_symbols"] / damped), F.log1p(10 * s["n_repeat_words"] / damped), F.log1p(100 * s["n_dup_lines"] / damped)]
 
 
-def _distance(x: list[Column], group: Column) -> Column:
+def _distance(x: list[Column], mean: Column, root: Column) -> Column:
     """Squared Mahalanobis distance, by forward substitution with the Cholesky factor."""
     total, z = F.lit(0.0), []
     for i in range(len(x)):
-        zi = x[i] - group["mean"][i]
+        zi = x[i] - mean[i]
         for j in range(i):
-            zi = zi - group["root"][i * len(x) + j] * z[j]
-        z.append(zi / group["root"][i * len(x) + i])
+            zi = zi - root[i * len(x) + j] * z[j]
+        z.append(zi / root[i * len(x) + i])
         total = total + z[i] * z[i]
     return total
 
 
-def _cholesky(groups: DataFrame, d: int) -> DataFrame:
-    """``root``: the lower factor of each group's covariance, row by row."""
+def _with_root(groups: DataFrame) -> DataFrame:
+    """Adds ``root``, the lower factor of ``cov`` row by row, and ``volume``, the log of its determinant."""
+    d = len(FLOORS)
     cell = lambda i, j: F.col(f"__l{i}{j}")
     for i in range(d):
         for j in range(i + 1):
@@ -101,57 +106,98 @@ def _cholesky(groups: DataFrame, d: int) -> DataFrame:
                 left = left - cell(i, k) * cell(j, k)
             groups = groups.withColumn(f"__l{i}{j}", F.sqrt(F.greatest(left, F.lit(1e-9))) if i == j else left / cell(j, j))
     root = F.array(*(cell(i, j) if j <= i else F.lit(0.0) for i in range(d) for j in range(d)))
-    return groups.withColumn("root", root).select("g_lang", "g_source", "mean", "root", "scale")
+    volume = sum((2 * F.log(cell(i, i)) for i in range(d)), F.lit(0.0))
+    return groups.withColumns({"root": root, "volume": volume}).drop(*(f"__l{i}{j}" for i in range(d) for j in range(i + 1)))
 
 
-def _moments(rows: DataFrame, d: int) -> DataFrame:
-    """Mean and covariance of the feature vectors ``x`` per group, with the floors added."""
-    x, floors = F.col("x"), list(FLOORS.values())
+def _distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every row's distance ``d2`` from each estimate of its group."""
+    return rows.join(groups, GROUP).withColumn("d2", _distance([F.col("x")[i] for i in range(len(FLOORS))], F.col("mean"), F.col("root")))
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Where the search begins in each group: its medians and some of its documents, with small spreads."""
+    d, floors = len(FLOORS), list(FLOORS.values())
+    medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(d)))
+    picked = [F.min_by("x", F.xxhash64("x", F.lit(k))) for k in range(1, STARTS)]
+    found = rows.groupBy(*GROUP).agg(F.array(medians, *picked).alias("means"))
+    cov = F.array(*(F.lit((3 * floors[i]) ** 2 if i == j else 0.0) for i in range(d) for j in range(d)))
+    return _with_root(found.select(*GROUP, F.posexplode("means").alias("start", "mean")).withColumn("cov", cov))
+
+
+def _concentrated(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The next estimates: mean and covariance of the :data:`CORE` of each group nearest to the last one.
+
+    Both passes read the rows where they lie; only sums and quantile summaries are shuffled.
+    """
+    d, x, floors = len(FLOORS), F.col("x"), list(FLOORS.values())
+    cuts = _distances(rows, groups).groupBy(*GROUP, "start").agg(F.percentile_approx("d2", CORE).alias("cut"))
+    core = _distances(rows, saved(groups.join(cuts, [*GROUP, "start"]), "cuts")).where("d2 <= cut")
     sums = [F.avg(x[i]).alias(f"m{i}") for i in range(d)] + [F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(d) for j in range(i + 1)]
     cov = F.array(*(F.col(f"c{max(i, j)}{min(i, j)}") + (floors[i] ** 2 if i == j else 0.0) for i in range(d) for j in range(d)))
-    return rows.groupBy("g_lang", "g_source").agg(*sums).select("g_lang", "g_source", F.array(*(F.col(f"m{i}") for i in range(d))).alias("mean"), cov.alias("cov"), F.lit(1.0).alias("scale"))
+    found = core.groupBy(*GROUP, "start").agg(F.count("*").alias("n"), *sums)
+    return saved(_with_root(found.select(*GROUP, "start", "n", F.array(*(F.col(f"m{i}") for i in range(d))).alias("mean"), cov.alias("cov"))), "groups")
+
+
+def compact_cores(rows: DataFrame) -> DataFrame:
+    """The minimum covariance determinant estimate of each group: ``n, mean, cov, root, volume``.
+
+    ``rows`` holds ``g_lang, g_source`` and the features ``x``. All starts take a few
+    concentration steps, and the one with the smallest determinant takes the rest.
+    """
+    groups = saved(_starts(rows), "groups")
+    for _ in range(FIRST_STEPS):
+        groups = _concentrated(rows, groups)
+    best = groups.groupBy(*GROUP).agg(F.min_by(F.struct(*(c for c in groups.columns if c not in GROUP)), F.struct("volume", "start")).alias("best"))
+    groups = best.select(*GROUP, "best.*")
+    for _ in range(LAST_STEPS):
+        groups = _concentrated(rows, groups)
+    return groups
+
+
+def _blended(groups: DataFrame) -> DataFrame:
+    """Each source's estimate with :data:`SHARED_ROWS` documents of its language added to its own."""
+    d = len(FLOORS)
+    language = groups.where(F.col("g_source") == ANY_SOURCE).select("g_lang", F.col("mean").alias("mean_l"), F.col("cov").alias("cov_l"))
+    own = F.col("n") / (F.col("n") + SHARED_ROWS)
+    both = lambda name, i: own * F.col(name)[i] + (1 - own) * F.col(f"{name}_l")[i]
+    apart = lambda i: F.col("mean")[i] - F.col("mean_l")[i]
+    mean = F.array(*(both("mean", i) for i in range(d)))
+    cov = F.array(*(both("cov", i * d + j) + own * (1 - own) * apart(i) * apart(j) for i in range(d) for j in range(d)))
+    return _with_root(groups.join(language, "g_lang").select(*GROUP, "n", mean.alias("mean"), cov.alias("cov")))
 
 
 def fit_groups(stats: DataFrame) -> DataFrame:
     """Centre and spread per language and source from rows of ``lang, source, stats``.
 
-    Starts from the medians with the smallest spread and repeats concentration steps: the
-    nearest three quarters of a group give its next mean and covariance. ``small`` groups, of
-    fewer than :data:`LEAST_ROWS`, share one estimate per language, under a null source.
+    A source with few documents leans on its language, less so with each document it has, so
+    every group that has a document passing the base rules gets an estimate of its own.
     """
-    d, floors = len(FLOORS), list(FLOORS.values())
-    key = [F.coalesce("lang", F.lit("")).alias("g_lang"), F.coalesce("source", F.lit("")).alias("g_source")]
-    rows = stats.where(~base_failed(F.col("stats"))).select(*key, F.array(*features(F.col("stats"))).alias("x"))
-    sizes = rows.groupBy("g_lang", "g_source").count().where(F.col("count") >= LEAST_ROWS).select("g_lang", "g_source", F.lit(True).alias("large"))
-    rows = saved(rows.join(sizes, ["g_lang", "g_source"], "left").select("g_lang", F.when(F.col("large"), F.col("g_source")).otherwise("\0").alias("g_source"), "x"), "features")
-    start = rows.groupBy("g_lang", "g_source").agg(*(F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(d)))
-    cov = F.array(*(F.lit((3 * floors[i]) ** 2 if i == j else 0.0) for i in range(d) for j in range(d)))
-    start = start.select("g_lang", "g_source", F.array(*(F.col(f"m{i}") for i in range(d))).alias("mean"), cov.alias("cov"), F.lit(1.0).alias("scale"))
-    groups = saved(_cholesky(start, d), "groups")
-    for _ in range(STEPS):
-        far = rows.join(groups, ["g_lang", "g_source"]).select("g_lang", "g_source", "x", _distance([F.col("x")[i] for i in range(d)], F.struct("mean", "root")).alias("d2"))
-        cut = far.groupBy("g_lang", "g_source").agg(F.percentile_approx("d2", CORE).alias("cut"))
-        groups = saved(_cholesky(_moments(far.join(cut, ["g_lang", "g_source"]).where("d2 <= cut"), d), d), "groups")
+    source = F.explode(F.array(F.coalesce("source", F.lit("")), F.lit(ANY_SOURCE))).alias("g_source")
+    rows = stats.where(~base_failed(F.col("stats"))).select(F.coalesce("lang", F.lit("")).alias("g_lang"), source, F.array(*features(F.col("stats"))).alias("x"))
+    rows = saved(rows, "features")
+    groups = saved(_blended(compact_cores(rows)), "groups")
     # The core's covariance is too small for the whole group: scale by the median distance.
-    far = rows.join(groups, ["g_lang", "g_source"]).select("g_lang", "g_source", _distance([F.col("x")[i] for i in range(d)], F.struct("mean", "root")).alias("d2"))
-    scale = far.groupBy("g_lang", "g_source").agg(F.greatest(F.percentile_approx("d2", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-    return saved(groups.drop("scale").join(scale, ["g_lang", "g_source"]), "groups")
+    scale = _distances(rows, groups).groupBy(*GROUP, "n").agg(F.greatest(F.percentile_approx("d2", 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    scale = saved(scale, "scale")
+    language = scale.where(F.col("g_source") == ANY_SOURCE).select("g_lang", F.col("scale").alias("scale_l"))
+    blended = (F.col("n") * F.col("scale") + SHARED_ROWS * F.col("scale_l")) / (F.col("n") + SHARED_ROWS)
+    scale = scale.join(language, "g_lang").select(*GROUP, blended.alias("scale"))
+    return saved(groups.join(scale, GROUP).select(*GROUP, "mean", "root", "scale"), "groups")
 
 
 def judged(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """``rows`` (with ``__stats``, ``lang``, ``source``) plus ``__kept`` and ``__distance``.
 
-    Rows that fail the base rules are rejected; rows without an estimate for their group are kept.
+    Rows that fail the base rules are rejected. ``__distance`` is null where all of a group fail.
     """
-    g = groups.select("g_lang", "g_source", F.struct("mean", "root", "scale").alias("__g"))
-    small = g.where(F.col("g_source") == "\0").select(F.col("g_lang").alias("__sl"), F.col("__g").alias("__small"))
-    g = g.select(F.col("g_lang").alias("__gl"), F.col("g_source").alias("__gs"), "__g")
+    g = groups.select(F.col("g_lang").alias("__gl"), F.col("g_source").alias("__gs"), F.struct("mean", "root", "scale").alias("__g"))
     lang, source = F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit(""))
-    rows = rows.join(g, (lang == F.col("__gl")) & (source == F.col("__gs")), "left").join(small, lang == F.col("__sl"), "left")
-    group = F.coalesce("__g", "__small")
-    rows = rows.withColumn("__distance", _distance(features(F.col("__stats")), group) / group["scale"])
+    rows = rows.join(g, (lang == F.col("__gl")) & (source == F.col("__gs")), "left")
+    group = F.col("__g")
+    rows = rows.withColumn("__distance", _distance(features(F.col("__stats")), group["mean"], group["root"]) / group["scale"])
     kept = ~base_failed(F.col("__stats")) & F.coalesce(F.col("__distance") <= CUTOFF, F.lit(True))
-    return rows.withColumn("__kept", kept).drop("__gl", "__gs", "__g", "__sl", "__small")
+    return rows.withColumn("__kept", kept).drop("__gl", "__gs", "__g")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
