@@ -119,3 +119,26 @@ def test_later_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
         dt.date(2024, 5, 1): (6.0, 3, 2.0, 1),
         dt.date(2024, 5, 2): (5.0, 1, 5.0, 1),
     }
+
+
+def test_a_batch_lists_only_its_own_folders(spark, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing)
+    # A line of another month, so that its folder is there to be left alone.
+    june = (8, "m8", T(2024, 6, 3, 12, 0), "8", "A", None, 1, "2024-06-03 10:00:00", 1.0, 7, "Netherlands")
+    spark.createDataFrame([june], schemas.FEED).coalesce(1).write.mode("append").parquet(landing)
+    listed, written = [], fs.FeedStreamJob.written
+
+    def noted(job, name, schema, *folders):
+        df = written(job, name, schema, *folders)
+        listed.append((name, {part for file in df.inputFiles() for part in file.split("/") if "=" in part}))
+        return df
+
+    monkeypatch.setattr(fs.FeedStreamJob, "written", noted)
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out"), landing))
+    fs.run_to_end(job, fs.read_feed_stream(spark, landing))
+    assert [parts for name, parts in listed if name == "messages"] == [{f"epoch={k}"} for k in range(4)]
+    assert [parts for name, parts in listed if name == "arrivals"] == [{f"epoch={k}"} for k in range(4)]
+    last = [parts for name, parts in listed if name == "lines"][-1]
+    assert last == {"month=2024-06-01", "epoch=3"}
+    assert job.read("gold").count() == 3

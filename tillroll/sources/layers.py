@@ -152,6 +152,13 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing folders or files that match a glob pattern; only the levels with a wildcard are listed."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
 def read_gold(
     spark: SparkSession,
     path: str,
@@ -161,8 +168,8 @@ def read_gold(
     """Read gold back, taking the date from the folder names.
 
     The schema is declared, so gold written empty (or not at all) reads as 0 rows.
-    ``start`` and ``end`` (inclusive) become a partition filter: folders of other
-    dates are pruned at planning time and never listed for files or opened.
+    ``start`` and ``end`` (inclusive) become a partition filter: Spark lists all date
+    folders, but opens no file of other dates.
     """
     if not _has_files(spark, path):
         return spark.createDataFrame([], schemas.GOLD)

@@ -120,12 +120,7 @@ class FeedStreamJob:
         _write_epoch(self._delivered_lines(epoch), p.table("messages"), epoch)
         # The landed batch is read back from its own partition: later steps reuse it
         # without recomputing, and it survives the loss of any executor.
-        new = (
-            spark.read.schema(_MESSAGE_SCHEMA + ", epoch bigint")
-            .parquet(p.table("messages"))
-            .where(F.col("epoch") == epoch)
-            .drop("epoch")
-        )
+        new = self.written("messages", _MESSAGE_SCHEMA + ", epoch bigint", f"epoch={epoch}").drop("epoch")
 
         rejected = new.withColumn("reason", C.reject_reason()).where(F.col("reason").isNotNull())
         _write_epoch(rejected.select("msg_id", "invoice", "quantity", "price", "reason"), p.table("rejected"), epoch)
@@ -149,6 +144,18 @@ class FeedStreamJob:
         )
         self._upsert_gold(epoch)
 
+    def written(self, name: str, schema: str, *folders: str) -> DataFrame:
+        """The rows in those folders of a table; ``*`` stands for any value.
+
+        Spark lists every file below the paths it is given before it drops any by a filter,
+        so a batch names its folders and doesn't slow down as the table grows.
+        """
+        table = self.paths.table(name)
+        found = [path for folder in folders for path in layers.matching_folders(self.spark, f"{table}/{folder}")]
+        if not found:  # a batch without rows leaves no folder
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", table).parquet(*found)
+
     def _delivered_lines(self, epoch: int) -> DataFrame:
         """The lines of this batch's new messages, from the landed files.
 
@@ -156,12 +163,7 @@ class FeedStreamJob:
         arrival, files and row groups of earlier batches are skipped.
         """
         keys = ["msg_id", "delivery_id", "received_at"]
-        new = (
-            self.spark.read.schema(_ARRIVAL_SCHEMA + ", epoch bigint")
-            .parquet(self.paths.table("arrivals"))
-            .where(F.col("epoch") == epoch)
-            .alias("new")
-        )
+        new = self.written("arrivals", _ARRIVAL_SCHEMA + ", epoch bigint", f"epoch={epoch}").alias("new")
         lo, hi = new.agg(F.min("delivery_id"), F.max("delivery_id")).first()
         landed = self.spark.read.schema(schemas.FEED).parquet(self.paths.landing)
         landed = landed.where(F.col("delivery_id").between(lo, hi)).alias("landed")
@@ -172,28 +174,27 @@ class FeedStreamJob:
         lines = landed.join(new, same, "left_semi").groupBy(*keys).agg(F.min(F.struct(*schemas.BRONZE_COLUMNS)).alias("line"))
         return lines.select(*keys, "line.*")
 
-    def _counted_lines(self) -> DataFrame:
-        return self.spark.read.schema(_LINE_SCHEMA + ", month date, epoch bigint").parquet(self.paths.table("lines"))
+    def _counted_lines(self, *folders: str) -> DataFrame:
+        return self.written("lines", _LINE_SCHEMA + ", month date, epoch bigint", *folders)
 
     def _upsert_gold(self, epoch: int) -> None:
         """Recompute and replace the gold days this batch's counted lines touch.
 
-        The batch's earliest and latest invoice times bound the touched days.  The
-        bounds reach the Parquet scan as a month filter (other months' folders are
-        never listed) and an ``invoice_ts`` range (files and row groups whose min/max
-        lie outside it are skipped), so a batch reads the lines of its few days rather
+        The batch's earliest and latest invoice times bound the touched days.  Only the
+        folders of their months are listed, and the bounds reach the Parquet scan as an
+        ``invoice_ts`` range (files and row groups whose min/max lie outside it are
+        skipped), so a batch reads the lines of its few days rather
         than of whole months.  On-time lines are at most a few days old, which keeps
         the range short.
         """
-        lines = self._counted_lines()
-        lo, hi = lines.where(F.col("epoch") == epoch).agg(F.min("invoice_ts"), F.max("invoice_ts")).first()
+        lo, hi = self._counted_lines(f"month=*/epoch={epoch}").agg(F.min("invoice_ts"), F.max("invoice_ts")).first()
         if lo is None:
             return
         first_day, last_day = lo.date(), hi.date()
         ts = F.col("invoice_ts")
-        in_range = lines.where(
+        months = range(first_day.year * 12 + first_day.month - 1, last_day.year * 12 + last_day.month)
+        in_range = self._counted_lines(*(f"month={m // 12:04d}-{m % 12 + 1:02d}-01" for m in months)).where(
             (F.col("epoch") <= epoch)
-            & F.col("month").between(F.lit(first_day.replace(day=1)), F.lit(last_day.replace(day=1)))
             & (ts >= F.lit(f"{first_day} 00:00:00").cast("timestamp_ntz"))
             & (ts < F.lit(f"{last_day + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz"))
         ).withColumn("_day", C.invoice_day())
