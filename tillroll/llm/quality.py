@@ -149,7 +149,7 @@ def compact_cores(rows: DataFrame) -> DataFrame:
     for _ in range(FIRST_STEPS):
         groups = _concentrated(rows, groups)
     best = groups.groupBy(*GROUP).agg(F.min_by(F.struct(*(c for c in groups.columns if c not in GROUP)), F.struct("volume", "start")).alias("best"))
-    groups = best.select(*GROUP, "best.*")
+    groups = saved(best.select(*GROUP, "best.*"), "groups")
     for _ in range(LAST_STEPS):
         groups = _concentrated(rows, groups)
     return groups
