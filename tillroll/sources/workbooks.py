@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators.cleaning import HEADER_TO_BRONZE, NUMBER_PATTERN
 from tillroll.sources import xlsx
+from tillroll.sources.workbook_format import ROW_SCHEMA
 
 # The decoder is shipped to the Python workers by value: executors need only the
 # standard library, numpy and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
-ROW_SCHEMA = "path string, sheet_name string, sheet_position int, row_number int, cells map<int,string>, header map<int,string>"
 WHOLE_COLUMNS = ("quantity", "customer_id")
 NUMBER_COLUMNS = ("price",)
 

@@ -15,6 +15,8 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from functools import cached_property
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 
 import numpy as np
@@ -75,28 +77,35 @@ def _text_of(node) -> str:
 
 
 class Workbook:
-    """The sheet list, shared strings and date styles of one XLSX file."""
+    """The sheet list, shared strings and date styles of one XLSX file.
 
-    def __init__(self, content: bytes):
-        self.zip = zipfile.ZipFile(io.BytesIO(content))
-        names = set(self.zip.namelist())
-        rels = self._rels("xl/_rels/workbook.xml.rels")
+    ``source`` is the file's bytes or the open file, of which only the parts asked for are read.
+    """
+
+    def __init__(self, source: bytes | BinaryIO):
+        self.zip = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, bytes) else source)
+        self._names = set(self.zip.namelist())
+        self._related = rels = self._rels("xl/_rels/workbook.xml.rels")
         root = ET.fromstring(self.zip.read("xl/workbook.xml"))
         self.sheets: list[tuple[str, str]] = []
         for sheet in root.iter(_MAIN + "sheet"):
             target = rels.get(sheet.get(_REL + "id"), (None, None))[1]
             if target is not None:
                 self.sheets.append((sheet.get("name"), target))
-        shared = [t for kind, t in rels.values() if kind.endswith("/sharedStrings")]
-        sst_path = shared[0] if shared else "xl/sharedStrings.xml"
-        self.strings: list[str] = []
-        if sst_path in names:
-            for _, el in ET.iterparse(io.BytesIO(self.zip.read(sst_path))):
-                if el.tag == _MAIN + "si":
-                    self.strings.append(_text_of(el))
-                    el.clear()
-        styles = [t for kind, t in rels.values() if kind.endswith("/styles")]
-        self.date_styles = self._date_styles(styles[0] if styles else "xl/styles.xml", names)
+
+    def _part(self, kind: str) -> str:
+        return next((t for k, t in self._related.values() if k.endswith(f"/{kind}")), f"xl/{kind}.xml")
+
+    @cached_property
+    def strings(self) -> list[str]:
+        path, out = self._part("sharedStrings"), []
+        if path in self._names:
+            with self.zip.open(path) as part:
+                for _, el in ET.iterparse(part):
+                    if el.tag == _MAIN + "si":
+                        out.append(_text_of(el))
+                        el.clear()
+        return out
 
     def _rels(self, path: str) -> dict[str, tuple[str, str]]:
         out = {}
@@ -107,8 +116,10 @@ class Workbook:
             out[rel.get("Id")] = (rel.get("Type", ""), full)
         return out
 
-    def _date_styles(self, path: str, names: set[str]) -> set[int]:
-        if path not in names:
+    @cached_property
+    def date_styles(self) -> set[int]:
+        path = self._part("styles")
+        if path not in self._names:
             return set()
         root = ET.fromstring(self.zip.read(path))
         custom = {}
@@ -146,27 +157,27 @@ class Workbook:
 
     def rows(self, position: int) -> Iterator[tuple[int, list[int], list[str]]]:
         """Rows of the sheet at ``position`` (from 1): row number, column numbers, values."""
-        _, path = self.sheets[position - 1]
         last_row = 0
-        for _, el in ET.iterparse(io.BytesIO(self.zip.read(path))):
-            if el.tag != _MAIN + "row":
-                continue
-            r = el.get("r")
-            row_number = int(r) if r else last_row + 1
-            last_row = row_number
-            cols, values, last_col = [], [], 0
-            for c in el.iter(_MAIN + "c"):
-                ref = c.get("r")
-                m = _CELL_REF.match(ref) if ref else None
-                col = column_index(m.group(1)) if m else last_col + 1
-                last_col = col
-                value = self._value(c)
-                if value is not None:
-                    cols.append(col)
-                    values.append(value)
-            el.clear()
-            if cols:
-                yield row_number, cols, values
+        with self.zip.open(self.sheets[position - 1][1]) as sheet:
+            for _, el in ET.iterparse(sheet):
+                if el.tag != _MAIN + "row":
+                    continue
+                r = el.get("r")
+                row_number = int(r) if r else last_row + 1
+                last_row = row_number
+                cols, values, last_col = [], [], 0
+                for c in el.iter(_MAIN + "c"):
+                    ref = c.get("r")
+                    m = _CELL_REF.match(ref) if ref else None
+                    col = column_index(m.group(1)) if m else last_col + 1
+                    last_col = col
+                    value = self._value(c)
+                    if value is not None:
+                        cols.append(col)
+                        values.append(value)
+                el.clear()
+                if cols:
+                    yield row_number, cols, values
 
 
 # Arrow schema of the decoded rows: one record per stored sheet row.  Data rows of first
@@ -183,35 +194,38 @@ ROW_ARROW_SCHEMA = pa.schema(
 )
 
 
-def decode_batches(all_sheets: bool, batch_rows: int = 8192):
+def sheet_batches(book: Workbook, path: str, position: int, batch_rows: int = 8192) -> Iterator[pa.RecordBatch]:
+    """The rows of one sheet of the workbook at ``path``."""
+    out = {k: [] for k in ROW_ARROW_SCHEMA.names}
+    header = None
+    for row_number, cols, values in book.rows(position):
+        out["path"].append(path)
+        out["sheet_name"].append(book.sheets[position - 1][0])
+        out["sheet_position"].append(position)
+        out["row_number"].append(row_number)
+        out["cells"].append(list(zip(cols, values)))
+        out["header"].append(header)
+        if position == 1 and row_number == 1:
+            header = out["cells"][-1]
+        if len(out["path"]) >= batch_rows:
+            yield pa.RecordBatch.from_pydict(out, schema=ROW_ARROW_SCHEMA)
+            out = {k: [] for k in out}
+    if out["path"]:
+        yield pa.RecordBatch.from_pydict(out, schema=ROW_ARROW_SCHEMA)
+
+
+def decode_batches(all_sheets: bool):
     """A ``mapInArrow`` function: (path, content) batches -> sheet-row batches."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ROW_ARROW_SCHEMA.names
         for batch in batches:
             paths, contents = batch.column("path"), batch.column("content")
             # One workbook in Python memory at a time; Spark already bounds the bytes
             # of each incoming Arrow batch (spark.sql.execution.arrow.maxBytesPerBatch).
             for i in range(batch.num_rows):
-                path = paths[i].as_py()
                 book = Workbook(contents[i].as_py())
                 last = len(book.sheets) if all_sheets else min(1, len(book.sheets))
-                for pos in range(1, last + 1):
-                    out = {k: [] for k in names}
-                    header = None
-                    for row_number, cols, values in book.rows(pos):
-                        out["path"].append(path)
-                        out["sheet_name"].append(book.sheets[pos - 1][0])
-                        out["sheet_position"].append(pos)
-                        out["row_number"].append(row_number)
-                        out["cells"].append(list(zip(cols, values)))
-                        out["header"].append(header)
-                        if pos == 1 and row_number == 1:
-                            header = out["cells"][-1]
-                        if len(out["path"]) >= batch_rows:
-                            yield pa.RecordBatch.from_pydict(out, schema=ROW_ARROW_SCHEMA)
-                            out = {k: [] for k in names}
-                    if out["path"]:
-                        yield pa.RecordBatch.from_pydict(out, schema=ROW_ARROW_SCHEMA)
+                for position in range(1, last + 1):
+                    yield from sheet_batches(book, paths[i].as_py(), position)
 
     return decode
