@@ -280,6 +280,17 @@ def test_money_has_no_upper_limit_and_no_lower_cut(spark):
     assert got == {4: (2e13, 1e13), 5: (1e-7, 1e-7)}
 
 
+def test_large_totals_keep_their_cents_in_any_order(spark):
+    # Made-up totals: 20 lines of 12 digits, thousands of small ones and one beyond all doubles.
+    amounts = [123_456_789_012.34] * 20 + [0.1, 0.29, 7.77] * 3_000
+    exact = float(sum(round(a * 100) for a in amounts)) / 100
+    for lines in (amounts, amounts[::-1], sorted(amounts)):
+        df = spark.createDataFrame([(a,) for a in lines], "line_total double").repartition(7)
+        assert df.agg(C.total_sales()).first()[0] == exact
+    assert spark.createDataFrame([(1.5,), (float("inf"),)], "line_total double").agg(C.total_sales()).first()[0] == float("inf")
+    assert spark.createDataFrame([(None,)], "line_total double").agg(C.total_sales()).first()[0] is None
+
+
 def test_pipeline_stops_on_failed_gate_and_empty_gold(spark, tmp_path, monkeypatch):
     bronze_path, wh = str(tmp_path / "bronze"), str(tmp_path / "wh")
     layers.write_bronze(bronze(spark), bronze_path)

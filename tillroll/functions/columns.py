@@ -93,8 +93,13 @@ def _settled(c: Column) -> Column:
 
 
 def total_sales(line: str | Column = "line_total") -> Column:
-    """Gross revenue: the sum of line totals, as a double."""
-    return _settled(F.sum(_col(line)))
+    """Gross revenue: the sum of line totals, as a double.
+
+    Whole units are added apart from what is behind the point. Their sum is exact up to 2**53,
+    so large totals keep their cents and don't depend on the order of lines either.
+    """
+    behind = F.nanvl(_col(line) % 1.0, F.lit(0.0))  # nothing is behind the point of infinity
+    return F.sum(_col(line) - behind) + _settled(F.sum(behind))
 
 
 def total_quantity(quantity: str | Column = "quantity") -> Column:
