@@ -58,3 +58,12 @@ def test_config_needs_the_four_settings(tmp_path):
     path.write_text(json.dumps({"bronze": "x", "silver": "y"}))
     with pytest.raises(KeyError, match="workbook, gold"):
         stages.load_config(str(path))
+
+
+def test_stages_get_the_callers_settings_but_not_what_names_its_application(spark):
+    given = stages.settings_of(spark)
+    own = spark.sparkContext.getConf()
+    assert given["spark.master"] == own.get("spark.master")
+    assert given["spark.driver.host"] == own.get("spark.driver.host")
+    assert not {"spark.app.id", "spark.app.name", "spark.driver.port", "spark.executor.id"} & set(given)
+    assert given["spark.ui.enabled"] == "false"
