@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 
 
+#: Lines that one task groups, about, and tasks at most: to more than 200 (the default of
+#: spark.shuffle.sort.bypassMergeThreshold) Spark sorts the lines it sends in memory.
+TASK_LINES, MOST_TASKS = 250_000, 200
+
+
 def repeated_lines(bronze: DataFrame, columns=schemas.BRONZE_COLUMNS) -> DataFrame:
     """Groups of lines equal in every column that occur more than once, with ``copies``.
 
     Grouping treats null as equal to null and NaN as equal to NaN; text is compared
-    byte for byte.  The count is combined map-side, so even one line repeated across a
-    large share of the table reaches the shuffle as one row per map task.
+    byte for byte.  Most lines occur once, so combining them before the shuffle would keep
+    nearly all lines of a file in memory.  They are dealt out first instead, over more tasks
+    for more lines.
     """
+    tasks = max(bronze.sparkSession.sparkContext.defaultParallelism, min(MOST_TASKS, bronze.count() // TASK_LINES))
+    # Spark groups numbers with a fraction by a cleaned copy, for which it would shuffle again.
+    exact = [c for c in columns if bronze.schema[c].dataType.typeName() not in ("double", "float")]
     return (
-        bronze.groupBy(*columns)
+        bronze.repartition(tasks, *exact)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
