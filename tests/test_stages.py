@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.fixtures import bronze
-from tillroll.plans import stages
+from tillroll.plans import pipeline, stages
 from tillroll.sources import layers
 from tillroll.sources.warehouse_store import WarehouseStore
 
@@ -67,3 +67,12 @@ def test_stages_get_the_callers_settings_but_not_what_names_its_application(spar
     assert given["spark.driver.host"] == own.get("spark.driver.host")
     assert not {"spark.app.id", "spark.app.name", "spark.driver.port", "spark.executor.id"} & set(given)
     assert given["spark.ui.enabled"] == "false"
+
+
+def test_the_chain_lists_the_days_of_gold_once(spark, tmp_path, monkeypatch):
+    bronze_path, listed, read = str(tmp_path / "bronze"), [], layers.read_gold
+    layers.write_bronze(bronze(spark), bronze_path)
+    monkeypatch.setattr(layers, "read_gold", lambda s, path, *a: listed.append(path) or read(s, path, *a))
+    counts = pipeline.run_pipeline(spark, bronze_path, str(tmp_path / "run"), "b1").collect()
+    assert {r["table_name"]: r["row_count"] for r in counts}["sales_fact"] == 3
+    assert len(listed) == 1
