@@ -13,6 +13,7 @@ import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -145,6 +146,17 @@ def test_byte_bpe_equals_the_public_encoder(docs, rows, nothing):
     assert bpe_transducer.encode(nothing, ranks).count() == 0
 
 
+def test_byte_bpe_holds_few_rows_at_once():
+    texts = [b"a text of five words", b"", "caf\u00e9".encode()] * 400
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1200), "text": texts})
+    ranks = bpe_transducer.read_ranks()
+    encoded = list(bpe_transducer._encode(ranks)(iter([batch])))
+    decoded = list(bpe_transducer._decode(ranks)(iter([pa.Table.from_batches(encoded).combine_chunks().to_batches()[0]])))
+    for parts in encoded, decoded:
+        assert max(part.num_rows for part in parts) <= bpe_transducer.ROWS
+    assert [(r["doc_id"], r["decoded"].encode()) for part in decoded for r in part.to_pylist()] == list(enumerate(texts))
+
+
 def test_repeated_lines(docs, rows, nothing):
     seen, want = set(), collections.Counter()
     for r in sorted(rows, key=lambda r: (r[0] is None, r[0])):

@@ -1,9 +1,9 @@
 """Byte-level BPE as a finite-state transducer, with streaming decoding.
 
-The merges are compiled into a transducer over bytes. A state holds every place where a token
-may still be open, each with the token before it and the ids not yet certain; ids are emitted
-as soon as all of these agree, so output lags the input by a bounded number of bytes. States
-and transitions are made the first time they are met.
+The merges are run as a transducer over bytes: at each place in a piece it can read any token
+that merging leaves apart from the one before. One path alone leads to the piece's end, and to
+any place within it, so long tokens are tried first and a place that led nowhere is not entered
+again. Nothing is kept of a path: rare words, of which large corpora have many, take no room.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from tillroll.llm.tables import text_of
 from tillroll.llm.word_ids import of_worker
 from tillroll.sources.layers import read_table
 
-#: The split pattern of the public 50k byte-level vocabulary; each match is encoded by itself.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Transitions and pieces that a Python worker remembers before it starts afresh.
-KNOWN = 600_000
-LONGEST_KNOWN = 40
+#: The split pattern of the public 50k byte-level vocabulary, with its most frequent case, words,
+#: first: no other case matches where that one does. Each match is encoded by itself.
+SPLIT = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Pieces and pairs of tokens that a Python worker remembers, and the longest such piece.
+KNOWN, KNOWN_PAIRS, LONGEST_KNOWN = 300_000, 400_000, 40
+#: Rows encoded or decoded at once.
+ROWS = 256
 BLOCK = 4096
 
 
@@ -37,12 +39,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {i: t for t, i in ranks.items()}
         self.open = {t[:k] for t in ranks for k in range(len(t))}  # beginnings of tokens
-        self.follows: dict[tuple[int, int], bool] = {}
-        self.reset()
-
-    def reset(self) -> None:
-        start = ((b"", -1, ()),)
-        self.states, self.numbers, self.steps = [start], {start: 0}, {}
+        self.follows: dict[int, bool] = {}
 
     def merged(self, text: bytes) -> list[int]:
         """Plain merging by lowest rank, used on two tokens to see whether they stay apart."""
@@ -55,43 +52,43 @@ class Transducer:
         return [self.ranks[p] for p in parts]
 
     def may_follow(self, a: int, b: int) -> bool:
+        """Whether token ``b`` can come right after ``a``; after none (-1), any can."""
         if a < 0:
             return True
-        if (a, b) not in self.follows:
-            if len(self.follows) >= KNOWN:
+        pair = a << 32 | b
+        found = self.follows.get(pair)
+        if found is None:
+            if len(self.follows) >= KNOWN_PAIRS:
                 self.follows.clear()
-            self.follows[a, b] = self.merged(self.tokens[a] + self.tokens[b]) == [a, b]
-        return self.follows[a, b]
-
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the ids that are now certain."""
-        going, ended = [], None
-        for text, before, pending in self.states[state]:
-            text += bytes((byte,))
-            token = self.ranks.get(text)
-            if token is not None and ended is None and self.may_follow(before, token):
-                ended = (b"", token, (*pending, token))
-            if text in self.open:
-                going.append((text, before, pending))
-        going.append(ended)
-        sure = os.path.commonprefix([pending for _, _, pending in going])
-        new = tuple((text, before, pending[len(sure) :]) for text, before, pending in going)
-        if new not in self.numbers:
-            self.numbers[new] = len(self.states)
-            self.states.append(new)
-        self.steps[state << 8 | byte] = found = (self.numbers[new], tuple(sure))
+            found = self.follows[pair] = self.merged(self.tokens[a] + self.tokens[b]) == [a, b]
+        return found
+
+    def readable(self, piece: bytes, start: int) -> list[tuple[int, int]]:
+        """The tokens that ``piece`` has at ``start``, with their ends, longest last."""
+        found, ranks, opened = [], self.ranks, self.open
+        for end in range(start + 1, len(piece) + 1):
+            text = piece[start:end]
+            token = ranks.get(text)
+            if token is not None:
+                found.append((token, end))
+            if text not in opened:
+                break
         return found
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self.steps) >= KNOWN:
-            self.reset()
-        out, state, steps = [], 0, self.steps
-        for byte in piece:
-            found = steps.get(state << 8 | byte) or self.step(state, byte)
-            state = found[0]
-            if found[1]:
-                out += found[1]
-        return [*out, *self.states[state][-1][2]]
+        out, places, choices, dead = [-1], [0], [self.readable(piece, 0)], set()
+        while places[-1] < len(piece):
+            if not choices[-1]:
+                choices.pop()
+                out.pop()
+                dead.add(places.pop())
+                continue
+            token, end = choices[-1].pop()
+            if end not in dead and self.may_follow(out[-1], token):
+                out.append(token)
+                places.append(end)
+                choices.append(self.readable(piece, end))
+        return out[1:]
 
 
 def read_ranks(folder: str | None = None) -> dict[bytes, int]:
@@ -100,19 +97,28 @@ def read_ranks(folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``ROWS`` rows: ids take several times the room of their text."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, ROWS):
+            yield batch.slice(i, ROWS)
+
+
 def _encode(ranks: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, split, known = of_worker(f"bpe-{hash(frozenset(ranks.items()))}", lambda: (Transducer(ranks), regex.compile(SPLIT), {}))
+        transducer, split, known, older = of_worker(f"bpe-{hash(frozenset(ranks.items()))}", lambda: (Transducer(ranks), regex.compile(SPLIT), {}, {}))
 
         def ids_of(piece: str) -> bytes:
-            ids = np.array(transducer.encode(piece.encode()), "<u4").tobytes()
+            ids = older.get(piece) or np.array(transducer.encode(piece.encode()), "<u4").tobytes()
             if len(piece) <= LONGEST_KNOWN:
-                if len(known) >= KNOWN:
+                if len(known) >= KNOWN:  # pieces met again among the next ones stay known
+                    older.clear()
+                    older.update(known)
                     known.clear()
                 known[piece] = ids
             return ids
 
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = [b"".join([known.get(p) or ids_of(p) for p in split.findall(t.decode("utf-8", "replace"))]) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -130,7 +136,7 @@ def decode_stream(blocks: Iterator[np.ndarray], tokens: list[bytes]) -> Iterator
 def _decode(ranks: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = sorted(ranks, key=ranks.get)
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = []
             for ids in batch.column("ids").to_pylist():
                 ids = np.frombuffer(ids, "<u4")
