@@ -170,6 +170,51 @@ def test_type_errors_and_failure(spark):
         workbooks.to_bronze(rows).collect()
 
 
+@pytest.fixture(scope="module")
+def totals(spark):
+    # Made-up exports whose first column, where a total row has its label, is numeric.
+    def book(first, line, total):
+        header = [_inline("A1", first), _inline("B1", "Invoice"), _inline("C1", "InvoiceDate")]
+        header += [_inline(f"{c}1", n) for c, n in zip("DEF", [n for n in ("Quantity", "Price", "Customer ID") if n != first])]
+        return make_workbook([(1, header), (2, line), (3, total)])
+
+    date = _inline("C2", "2024-05-03 10:00:00")
+    rows = [
+        ("customer", book("Customer ID", [_num("A2", "7"), _inline("B2", "1"), date, _num("D2", "2"), _num("E2", "3")],
+                          [_inline("A3", "Total"), _num("D3", "2")])),
+        ("price", book("Price", [_num("A2", "1.5"), _inline("B2", "2"), date, _num("D2", "4"), _num("E2", "7")],
+                       [_inline("A3", "Total"), _num("D3", "4")])),
+        ("quantity", book("Quantity", [_num("A2", "5"), _inline("B2", "3"), date, _num("D2", "1"), _num("E2", "8")],
+                          [_inline("A3", "Total")])),
+    ]
+    return spark.createDataFrame(rows, "path string, content binary")
+
+
+def test_label_of_a_total_row_is_no_number(spark, totals):
+    rows = workbooks.sheet_rows(totals)
+    got = [(r.invoice, r.quantity, r.price, r.customer_id) for r in workbooks.to_bronze(rows).collect()]
+    assert sorted(got, key=str) == sorted(
+        [("1", 2, 3.0, 7), ("2", 4, 1.5, 7), ("3", 5, 1.0, 8), (None, 2, None, None), (None, 4, None, None), (None, None, None, None)],
+        key=str,
+    )
+    assert {(r.path, r.bronze_name, r.value) for r in workbooks.type_errors(rows).collect()} == {
+        ("customer", "customer_id", "Total"), ("price", "price", "Total"), ("quantity", "quantity", "Total"),
+    }
+
+
+@pytest.mark.parametrize("cells", [
+    [_inline("A2", "Total"), _inline("B2", "18000001"), _num("C2", "5")],
+    [_inline("A2", "Total"), _inline("B2", "18000001")],
+    [_inline("A2", "unknown"), _num("C2", "5")],
+])
+def test_text_for_a_number_in_other_rows_still_fails(spark, cells):
+    # Made-up bad cells: a text as the customer of an invoice line, or one that is no total's label.
+    bad = make_workbook([(1, [_inline("A1", "Customer ID"), _inline("B1", "Invoice"), _inline("C1", "Quantity")]), (2, cells)])
+    files = spark.createDataFrame([("file:/x/bad.xlsx", bad)], "path string, content binary")
+    with pytest.raises(Exception, match="cannot be typed"):
+        workbooks.to_bronze(workbooks.sheet_rows(files)).collect()
+
+
 def test_workbook_daily_sales(spark, files):
     from tillroll.operators import cleaning, metrics
 

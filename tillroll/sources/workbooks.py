@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 WHOLE_COLUMNS = ("quantity", "customer_id")
 NUMBER_COLUMNS = ("price",)
+TOTAL_LABEL = "Total"
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -97,18 +98,34 @@ def _column_numbers(header: Column) -> Column:
     return F.map_from_entries(F.filter(named, lambda h: h["name"].isNotNull()))
 
 
+def _without_total_label(cells: Column, columns: Column) -> Column:
+    """The cells of a row, of a total row without its label.
+
+    A total row holds the text ``Total`` and at most a sum of quantities.  The label stands in
+    the sheet's first column, whatever that is, so it is no value of a numeric column.
+    """
+    quantity = F.try_element_at(columns, F.lit("quantity"))
+    total = (F.size(cells) <= 2) & F.forall(
+        F.map_entries(cells), lambda c: (_trim(c["value"]) == TOTAL_LABEL) | (c["key"] == quantity)
+    )
+    return F.when(total, F.map_filter(cells, lambda _, value: _trim(value) != TOTAL_LABEL)).otherwise(cells)
+
+
 def text_lines(rows: DataFrame) -> DataFrame:
     """First-sheet data rows (row 2 on) as the eight bronze columns, still as text.
 
     Each row with at least one stored cell gives one line, so a trailing total row is
-    kept; absent cells and absent columns are null.
+    kept; absent cells and absent columns are null, and so is a numeric column that
+    only holds a total row's label.
     """
     data = rows.where((F.col("sheet_position") == 1) & (F.col("row_number") > 1))
-    return data.withColumn("columns", _column_numbers(F.col("header"))).select(
+    data = data.withColumn("columns", _column_numbers(F.col("header")))
+    numeric = (*WHOLE_COLUMNS, *NUMBER_COLUMNS)
+    return data.withColumn("numbers", _without_total_label(F.col("cells"), F.col("columns"))).select(
         "path",
         "row_number",
         *[
-            F.try_element_at("cells", F.try_element_at("columns", F.lit(name))).alias(name)
+            F.try_element_at("numbers" if name in numeric else "cells", F.try_element_at("columns", F.lit(name))).alias(name)
             for name in schemas.BRONZE_COLUMNS
         ],
     )
