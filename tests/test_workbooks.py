@@ -230,6 +230,14 @@ def test_workbook_daily_sales(spark, files):
     assert {r.customer_id for r in pairs} == {1057695}
 
 
+def test_daily_sales_with_the_label_of_a_total_row_under_a_number(spark, totals, tmp_path):
+    from tillroll.plans import workbook_jobs
+
+    totals.write.parquet(f"{tmp_path}/workbook_files.parquet")
+    gold = [tuple(r) for r in workbook_jobs.workbook_daily_sales(spark, str(tmp_path)).collect()]
+    assert gold == [(dt.date(2024, 5, 3), 17.0, 11, round(5.5 / 3, 12), 2)]
+
+
 def _first_sheet_data_rows(content: bytes) -> int:
     # Independent count: rows after the header in the first listed sheet that hold a value.
     import re as _re
