@@ -28,8 +28,12 @@ def test_one_customer_counts_once_across_sources(spark, tmp_path):
             (2, [_inline("A2", "4"), _num("B2", "5"), _num("C2", "45413.75", 1), _num("D2", "2"), _inline("E2", "7.0")]),
         ]
     )
+    # The label of this one's total row stands under the customers.
+    totalled = make_workbook(
+        [(1, [_inline("A1", "Customer ID"), _inline("B1", "Quantity")]), (2, [_inline("A2", "Total"), _num("B2", "5")])]
+    )
     spark.createDataFrame(
-        [("file:/x/2024/05/a.xlsx", dt.datetime(2024, 6, 3), len(book), book)],
+        [(f"file:/x/2024/05/{k}.xlsx", dt.datetime(2024, 6, 3), len(b), b) for k, b in (("a", book), ("b", totalled))],
         "path string, modificationTime timestamp, length bigint, content binary",
     ).write.parquet(f"{folder}/workbook_files.parquet")
 
