@@ -69,6 +69,18 @@ def test_state_holds_no_line_text(spark):
     assert kept.schema["first"].dataType.fieldNames() == ["received_at", "delivery_id"]
 
 
+def test_state_is_kept_on_disk(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing)
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out"), landing))
+    (query,) = job.start(fs.read_feed_stream(spark, landing))
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 6
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert all(spark.conf.get(k, None) is None for k in fs.STATE_STORE)
+
+
 def test_restart_lands_nothing_twice(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(spark, landing)
