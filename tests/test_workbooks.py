@@ -238,6 +238,22 @@ def test_daily_sales_with_the_label_of_a_total_row_under_a_number(spark, totals,
     assert gold == [(dt.date(2024, 5, 3), 17.0, 11, round(5.5 / 3, 12), 2)]
 
 
+def test_label_and_sum_of_a_total_row_in_one_column(spark, tmp_path):
+    from tillroll.plans import workbook_jobs
+
+    # A made-up export whose first column is the quantity, so that a total row has two cells there.
+    book = make_workbook([
+        (1, [_inline(f"{c}1", n) for c, n in zip("ABCD", ["Quantity", "InvoiceDate", "Price", "Customer ID"])]),
+        (2, [_num("A2", "5"), _inline("B2", "2024-05-03 10:00:00"), _num("C2", "1.5"), _num("D2", "7")]),
+        (3, [_inline("A3", "Total"), _num("A3", "5")]),
+    ])
+    spark.createDataFrame([("a", book)], "path string, content binary").write.parquet(f"{tmp_path}/workbook_files.parquet")
+    lines = workbook_jobs.workbook_to_bronze(spark, str(tmp_path)).collect()
+    assert sorted((r.quantity, str(r.price)) for r in lines) == [(5, "1.5"), (5, "None")]
+    gold = [tuple(r) for r in workbook_jobs.workbook_daily_sales(spark, str(tmp_path)).collect()]
+    assert gold == [(dt.date(2024, 5, 3), 7.5, 5, 1.5, 1)]
+
+
 def _first_sheet_data_rows(content: bytes) -> int:
     # Independent count: rows after the header in the first listed sheet that hold a value.
     import re as _re
