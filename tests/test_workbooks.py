@@ -9,6 +9,7 @@ import zipfile
 import pytest
 
 from tillroll.sources import workbooks, xlsx
+from tillroll.sources.workbook_format import ROW_SCHEMA
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _R = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -170,6 +171,24 @@ def test_type_errors_and_failure(spark):
         workbooks.to_bronze(rows).collect()
 
 
+def test_type_errors_of_odd_sheets(spark):
+    # Made-up bad cells: under two headers of one meaning, under no header, and in a sheet without a first row.
+    header = [_inline("A1", " Price "), _inline("B1", "UnitPrice"), _inline("C1", "Remark")]
+    bad = [_inline("A2", "abc"), _inline("B2", "1.5.2"), _inline("C2", "abc"), _inline("D2", "abc")]
+    sheets = [("named", make_workbook([(1, header), (2, bad)])), ("headless", make_workbook([(2, bad)])), ("empty", make_workbook([]))]
+    files = spark.createDataFrame(sheets, "path string, content binary")
+    errors = {tuple(r) for r in workbooks.type_errors(workbooks.sheet_rows(files)).collect()}
+    assert errors == {("named", 2, 1, "price", "abc"), ("named", 2, 2, "price", "1.5.2")}
+
+
+def test_type_errors_match_names_per_row_not_per_cell(spark):
+    rows = spark.createDataFrame([], ROW_SCHEMA)
+    plan = workbooks.type_errors(rows)._jdf.queryExecution().optimizedPlan().toString()
+    above_cells, below = plan.split("Generate explode")
+    assert "regexp_replace" in below
+    assert "regexp_replace" not in above_cells
+
+
 @pytest.fixture(scope="module")
 def totals(spark):
     # Made-up exports whose first column, where a total row has its label, is numeric.

workbook_type_errors: name headers once per row, not for every cell

Symptom: Checking 200 exports for values without a type took 68.9 CPU seconds, 42.0 of them in Spark's own process, for a few comparisons per cell.
Evidence: The filter on a cell's column name repeated the expression behind that name, up to 30 pattern matches for each of 3.1 million cells. CPU time (7.0 s for 20 exports, 70.5 s for 200 in a second run) and shuffle (1.8 and 18.2 MB) already grew in proportion to the exports.
Fix: The names of a row's headers are worked out before its cells are listed, so the filter only looks them up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 529 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 88 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6061 -> 2304 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 512 -> 191 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1095 -> 477 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 93 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -143,8 +143,12 @@ def _whole(text: Column) -> Column:
 def type_errors(rows: DataFrame) -> DataFrame:
     """First-sheet data cells under quantity, customer id or price that cannot be typed."""
     data = rows.where((F.col("sheet_position") == 1) & (F.col("row_number") > 1))
-    cells = data.select("path", "row_number", "header", F.explode("cells").alias("column_number", "value"))
-    named = cells.withColumn("bronze_name", _bronze_name(_trim(F.try_element_at("header", "column_number"))))
+    # Headers are named once per row, before its cells are listed: a filter on a cell's name
+    # would repeat the pattern matches behind that name many times for every cell.
+    trimmed = F.transform_values("header", lambda _, name: _trim(name))
+    data = data.withColumn("names", F.transform_values(trimmed, lambda _, name: _bronze_name(name)))
+    cells = data.select("path", "row_number", "names", F.explode("cells").alias("column_number", "value"))
+    named = cells.withColumn("bronze_name", F.try_element_at("names", "column_number"))
     whole, value = F.col("bronze_name").isin(*WHOLE_COLUMNS), F.col("value")
     bad = (whole & _whole(value).isNull()) | (F.col("bronze_name").isin(*NUMBER_COLUMNS) & _number(value).isNull())
     return named.where(bad).select("path", "row_number", "column_number", "bronze_name", "value")
