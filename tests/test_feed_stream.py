@@ -154,3 +154,20 @@ def test_a_batch_lists_only_its_own_folders(spark, tmp_path, monkeypatch):
     last = [parts for name, parts in listed if name == "lines"][-1]
     assert last == {"month=2024-06-01", "epoch=3"}
     assert job.read("gold").count() == 3
+
+
+def test_a_batch_works_out_its_customers_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    rows = [(7, (T(2024, 5, 1), "Spain"), T(2024, 5, 1), T(2024, 5, 1)), (8, (T(2024, 5, 1), "France"), T(2024, 5, 1), T(2024, 5, 1))]
+    schema = "customer_id bigint, first struct<received_at timestamp_ntz, country string>, _first_batch timestamp, _last_batch timestamp"
+    arrivals = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), schema)
+    existing = spark.createDataFrame([(7, "Spain")], schemas.DIM_CUSTOMER)
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out"), str(tmp_path / "landing")), existing)
+    job.process_customers(arrivals, 0)
+    assert [tuple(r) for r in job.read("new_customers").collect()] == [(8, "France")]
+    assert seen.value == len(rows)
