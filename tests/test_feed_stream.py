@@ -171,3 +171,39 @@ def test_a_batch_works_out_its_customers_once(spark, tmp_path):
     job.process_customers(arrivals, 0)
     assert [tuple(r) for r in job.read("new_customers").collect()] == [(8, "France")]
     assert seen.value == len(rows)
+
+
+def test_odd_deliveries_and_batches(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    noon = T(2024, 5, 1, 12, 0)
+    # Made-up deliveries: one stored twice, two without a message id (one message, so the first counts), then a
+    # batch that only repeats a message and one without a valid line.
+    files = [
+        [(1, "m1", noon, "1", "A", None, 2, "2024-05-01 10:00:00", 1.5, 7, "Spain")] * 2
+        + [(k, None, noon, str(k), "B", None, 1, "2024-05-01 11:00:00", 4.0, None, None) for k in (2, 3)],
+        [(4, "m1", T(2024, 5, 1, 13, 0), "1", "A", None, 2, "2024-05-01 10:00:00", 1.5, 7, "Spain")],
+        [(5, "m5", None, None, None, None, None, None, None, None, None)],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, schemas.FEED).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(0.01)
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out"), landing))
+    fs.run_to_end(job, fs.read_feed_stream(spark, landing))
+    messages = {(r.msg_id, r.delivery_id, r.received_at, r.invoice) for r in job.read("messages").collect()}
+    assert messages == {("m1", 1, noon, "1"), (None, 2, noon, "2"), ("m5", 5, None, None)}
+    assert job.read("messages").count() == 3
+    assert [tuple(r) for r in job.read("gold").collect()] == [(dt.date(2024, 5, 1), 7.0, 3, 2.75, 1)]
+
+
+def test_a_batch_reads_each_of_its_tables_once(spark, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(FILES[0], schemas.FEED).coalesce(1).write.parquet(landing)
+    read, lines, written = [], [], fs.FeedStreamJob.written
+    delivered = fs.FeedStreamJob._delivered_lines
+    monkeypatch.setattr(fs.FeedStreamJob, "written", lambda job, name, *a: read.append(name) or written(job, name, *a))
+    monkeypatch.setattr(fs.FeedStreamJob, "_delivered_lines", lambda *a: lines.append(delivered(*a)) or lines[-1])
+    job = fs.FeedStreamJob(spark, fs.FeedStreamPaths(str(tmp_path / "out"), landing))
+    fs.run_to_end(job, fs.read_feed_stream(spark, landing))
+    assert read == ["arrivals", "messages", "lines"]
+    # The lines of the batch are shuffled once.
+    assert lines[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
